@@ -22,7 +22,7 @@ HEADER_FIRST = ["providerid", "billtype", "dischargestatus", "providerzip", "svc
 
 
 def fold_claims(
-    lines: DataFrame, first: list[str] | tuple[str, ...] = (), **aggregates: Column
+    df: DataFrame, first: list[str] | tuple[str, ...] = (), **aggregates: Column
 ) -> DataFrame:
     """One row per claim with first-line values and named aggregates.
 
@@ -35,7 +35,7 @@ def fold_claims(
             F.min_by(F.struct(*[F.col(c) for c in first]), F.col(LINE_ID)).alias("_first")
         )
     exprs += [e.alias(name) for name, e in aggregates.items()]
-    folded = lines.groupBy(*CLAIM_KEY).agg(*exprs)
+    folded = df.groupBy(*CLAIM_KEY).agg(*exprs)
     return folded.select(
         *CLAIM_KEY, *[F.col(f"_first.{c}").alias(c) for c in first], *aggregates.keys()
     )
