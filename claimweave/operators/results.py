@@ -92,11 +92,8 @@ def unpack_records(records: DataFrame, items: dict[str, str] | None = None) -> D
     position (shorter list) is null, longer lists are cut. ``record`` and
     ``patientid`` ride along.
     """
-    items = items or {
-        **CODE_ITEMS,
-        "visitid": "itemvisitid",
-        "packagingflag": "itempackagingflag",
-    }
+    if items is None:
+        items = {**CODE_ITEMS, "visitid": "itemvisitid", "packagingflag": "itempackagingflag"}
     carry = [c for c in ("partition_id", "record", "patientid") if c in records.columns]
     arrays = records.select(
         *carry,

@@ -77,5 +77,76 @@ native AS (
 )
 
 
+_F = '(?:"(?:[^"]|"")*"|[^,"]*)'
+_INT = "({x} IS NULL OR (regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS INTEGER) IS NOT NULL))"
+
+# Classifier output records: parsed, validated, de-duplicated on their text
+# (smallest partition kept), then unpacked by position and checked for
+# alignment of their item lists with their ids.
+DECODED = f"""
+parsed AS (
+  SELECT partition_id, record,
+         regexp_full_match(record, '{_F}(?:,{_F}){{11}}') AS shape_ok,
+         list_transform(regexp_extract_all(record || ',', '({_F}),', 1),
+           lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:length(x) - 1], '""', '"')
+                          WHEN x = '' THEN NULL ELSE x END) AS f
+  FROM classifier_output
+),
+checked AS (
+  SELECT partition_id, record, f,
+         shape_ok AND {_INT.format(x='f[4]')} AND {_INT.format(x='f[6]')} AND {_INT.format(x='f[12]')}
+           AS valid
+  FROM parsed
+),
+decoded AS (
+  SELECT min(partition_id) AS partition_id, record, any_value(f) AS f FROM checked WHERE valid GROUP BY record
+),
+records AS (
+  SELECT partition_id, record, f[1] AS patientid, f[2] AS medicalrecordnumber, f[3] AS versionused,
+         CAST(f[4] AS INTEGER) AS claimprocessedflag, f[5] AS claimedits, CAST(f[6] AS INTEGER) AS numvisits,
+         f[7] AS itemvisitid, f[8] AS itemfinalgroup, f[9] AS itemfinalgrouptype,
+         f[10] AS itemfinalgroupcategory, f[11] AS itempackagingflag, CAST(f[12] AS INTEGER) AS overallclaimtype
+  FROM decoded
+),
+lists AS (
+  SELECT r.*,
+         coalesce(string_split(medicalrecordnumber, ';'), []::VARCHAR[]) AS ids,
+         coalesce(string_split(itemvisitid, ';'), []::VARCHAR[]) AS l_v,
+         coalesce(string_split(itemfinalgroup, ';'), []::VARCHAR[]) AS l_g,
+         coalesce(string_split(itemfinalgrouptype, ';'), []::VARCHAR[]) AS l_t,
+         coalesce(string_split(itemfinalgroupcategory, ';'), []::VARCHAR[]) AS l_c,
+         coalesce(string_split(itempackagingflag, ';'), []::VARCHAR[]) AS l_p
+  FROM records r
+),
+counted AS (
+  SELECT *, len(ids) AS n,
+         (len(l_v) = len(ids) AND len(l_g) = len(ids) AND len(l_t) = len(ids) AND len(l_c) = len(ids)
+          AND len(l_p) = len(ids))
+         OR (len(ids) >= 450 AND len(l_v) >= 450 AND len(l_g) >= 450 AND len(l_t) >= 450
+             AND len(l_c) >= 450 AND len(l_p) >= 450) AS aligned
+  FROM lists
+),
+positions AS (
+  SELECT *, unnest(range(1, len(ids) + 1)) AS i FROM counted
+),
+unpacked AS (
+  SELECT partition_id, record, patientid, aligned, CAST(i AS INTEGER) AS position,
+         TRY_CAST(ids[i] AS BIGINT) AS sequencenumber, l_g[i] AS finalgroup, l_t[i] AS finalgrouptype,
+         l_c[i] AS finalgroupcategory, l_v[i] AS visitid, l_p[i] AS packagingflag
+  FROM positions
+),
+spine AS (SELECT DISTINCT sequencenumber FROM claim_lines),
+best AS (
+  SELECT sequencenumber, arg_min_null(struct_pack(g := finalgroup, t := finalgrouptype, c := finalgroupcategory),
+                                      struct_pack(r := record, p := position)) AS b
+  FROM unpacked WHERE aligned AND sequencenumber IS NOT NULL GROUP BY sequencenumber
+),
+restored AS (
+  SELECT s.sequencenumber, coalesce(b.b.g, '0') AS finalgroup, coalesce(b.b.t, '0') AS finalgrouptype,
+         coalesce(b.b.c, '0') AS finalgroupcategory
+  FROM spine s LEFT JOIN best b ON b.sequencenumber = s.sequencenumber
+)"""
+
+
 def with_(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimweave.plans import claims, lines, native, reports
+from claimweave.plans import claims, external, lines, native, reports
 from tests.support import assert_same_rows, duck
 
 CASES = {
@@ -40,6 +40,16 @@ CASES = {
     "version_coverage_gaps": (reports.version_coverage_gaps, reports.VERSION_COVERAGE_GAPS_SQL),
     "unmapped_procedure_codes": (reports.unmapped_procedure_codes, reports.UNMAPPED_PROCEDURE_CODES_SQL),
     "procedure_group_changes": (reports.procedure_group_changes, reports.PROCEDURE_GROUP_CHANGES_SQL),
+    "decode_classifier_records": (external.decode_classifier_records, external.DECODE_CLASSIFIER_RECORDS_SQL),
+    "unpack_classifier_output": (external.unpack_classifier_output, external.UNPACK_CLASSIFIER_OUTPUT_SQL),
+    "check_alignment": (external.check_alignment, external.CHECK_ALIGNMENT_SQL),
+    "restore_lines": (external.restore_lines, external.RESTORE_LINES_SQL),
+    "finalized_lines": (external.finalized_lines, external.FINALIZE_LINE_RESULTS_SQL),
+    "check_no_nulls": (external.check_no_nulls, external.CHECK_NO_NULLS_SQL),
+    "describe_group_codes": (external.describe_group_codes, external.DESCRIBE_GROUP_CODES_SQL),
+    "classifier_run_audit": (external.classifier_run_audit, external.CLASSIFIER_RUN_AUDIT_SQL),
+    "unclassified_lines": (external.unclassified_lines, external.UNCLASSIFIED_LINES_SQL),
+    "native_external_agreement": (external.native_external_agreement, external.NATIVE_EXTERNAL_AGREEMENT_SQL),
 }
 
 # Estimates: compared with the exact count within the promised 5%.
