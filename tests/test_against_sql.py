@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimweave.plans import claims, external, lines, native, reports
+from claimweave.plans import claims, external, lines, native, quality, reports
 from tests.support import assert_same_rows, duck
 
 CASES = {
@@ -50,6 +50,15 @@ CASES = {
     "classifier_run_audit": (external.classifier_run_audit, external.CLASSIFIER_RUN_AUDIT_SQL),
     "unclassified_lines": (external.unclassified_lines, external.UNCLASSIFIED_LINES_SQL),
     "native_external_agreement": (external.native_external_agreement, external.NATIVE_EXTERNAL_AGREEMENT_SQL),
+    "member_year_utilization": (quality.member_year_utilization, quality.MEMBER_YEAR_UTILIZATION_SQL),
+    "unknown_member_claims": (quality.unknown_member_claims, quality.UNKNOWN_MEMBER_CLAIMS_SQL),
+    "late_arriving_lines": (quality.late_arriving_lines, quality.LATE_ARRIVING_LINES_SQL),
+    "duplicate_line_report": (quality.duplicate_line_report, quality.DUPLICATE_LINE_REPORT_SQL),
+    "service_date_outside_span": (quality.service_date_outside_span, quality.SERVICE_DATE_OUTSIDE_SPAN_SQL),
+    "charge_reconciliation": (quality.charge_reconciliation, quality.CHARGE_RECONCILIATION_SQL),
+    "oversized_claims": (quality.oversized_claims, quality.OVERSIZED_CLAIMS_SQL),
+    "member_duplicates": (quality.member_duplicates, quality.MEMBER_DUPLICATES_SQL),
+    "load_group_lookups": (quality.load_group_lookups, quality.LOAD_GROUP_LOOKUPS_SQL),
 }
 
 # Estimates: compared with the exact count within the promised 5%.
