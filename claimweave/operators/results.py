@@ -32,12 +32,28 @@ def split_packed(c: Column) -> Column:
     return F.coalesce(F.split(c, PACK_SEP, -1), F.array().cast("array<string>"))
 
 
-def item_counts(df: DataFrame, items: list[str] = ALIGNED_ITEMS) -> DataFrame:
-    """Add ``id_count`` and the number of slots of each item list."""
+def item_arrays(df: DataFrame, items: list[str] = ALIGNED_ITEMS) -> DataFrame:
+    """Add the id list ``_ids`` and each item list ``_l_<field>`` as arrays.
+
+    The lists are split once into their own columns, so the alignment check
+    and the unpacking reuse them instead of splitting the text again.
+    """
     return df.select(
         "*",
-        F.size(split_packed(F.col(ID_FIELD))).alias("id_count"),
-        *[F.size(split_packed(F.col(c))).alias(f"_n_{c}") for c in items],
+        split_packed(F.col(ID_FIELD)).alias("_ids"),
+        *[split_packed(F.col(c)).alias(f"_l_{c}") for c in items],
+    )
+
+
+def item_counts(df: DataFrame, items: list[str] = ALIGNED_ITEMS) -> DataFrame:
+    """Add ``id_count`` and the number of slots of each item list."""
+    arrays = item_arrays(df, items)
+    return arrays.select(
+        *df.columns,
+        *[F.col(f"_l_{c}") for c in items],
+        "_ids",
+        F.size("_ids").alias("id_count"),
+        *[F.size(f"_l_{c}").alias(f"_n_{c}") for c in items],
     )
 
 
@@ -79,10 +95,15 @@ def check_alignment(records: DataFrame, cap: int = ITEM_CAP, strict: bool = Fals
     return bad
 
 
+def aligned_items(records: DataFrame, cap: int = ITEM_CAP) -> DataFrame:
+    """Records that pass the alignment check, with their lists as arrays."""
+    counted = item_counts(records)
+    return counted.where(alignment_ok(cap=cap))
+
+
 def aligned_records(records: DataFrame, cap: int = ITEM_CAP) -> DataFrame:
     """Only the records that pass the alignment check."""
-    counted = item_counts(records)
-    return counted.where(alignment_ok(cap=cap)).select(*records.columns)
+    return aligned_items(records, cap).select(*records.columns)
 
 
 def unpack_records(records: DataFrame, items: dict[str, str] | None = None) -> DataFrame:
@@ -90,15 +111,22 @@ def unpack_records(records: DataFrame, items: dict[str, str] | None = None) -> D
 
     ``items`` maps output names to packed fields; an item missing at a
     position (shorter list) is null, longer lists are cut. ``record`` and
-    ``patientid`` ride along.
+    ``patientid`` ride along. Lists already split by ``item_arrays`` are
+    reused.
     """
     if items is None:
         items = {**CODE_ITEMS, "visitid": "itemvisitid", "packagingflag": "itempackagingflag"}
     carry = [c for c in ("partition_id", "record", "patientid") if c in records.columns]
+    have = set(records.columns)
+
+    def array_of(field: str) -> Column:
+        return F.col(f"_l_{field}") if f"_l_{field}" in have else split_packed(F.col(field))
+
+    ids = F.col("_ids") if "_ids" in have else split_packed(F.col(ID_FIELD))
     arrays = records.select(
         *carry,
-        split_packed(F.col(ID_FIELD)).alias("_ids"),
-        *[split_packed(F.col(src)).alias(f"_a_{out}") for out, src in items.items()],
+        ids.alias("_ids"),
+        *[array_of(src).alias(f"_a_{out}") for out, src in items.items()],
     )
     exploded = arrays.select(
         *carry,

@@ -58,7 +58,7 @@ def check_alignment(spark: SparkSession, root: str, strict: bool = False) -> Dat
 
 def _restored(spark: SparkSession, root: str) -> DataFrame:
     valid, _ = valid_records(spark, root)
-    unpacked = R.unpack_records(R.aligned_records(valid), items=dict(R.CODE_ITEMS))
+    unpacked = R.unpack_records(R.aligned_items(valid), items=dict(R.CODE_ITEMS))
     return R.restore_lines(line_spine(ClaimTables(spark, root).claim_lines()), unpacked)
 
 
@@ -146,7 +146,7 @@ def unclassified_lines(spark: SparkSession, root: str) -> DataFrame:
     """Claims with current lines that no valid, aligned record lists."""
     valid, _ = valid_records(spark, root)
     listed = (
-        R.unpack_records(R.aligned_records(valid), items={})
+        R.unpack_records(R.aligned_items(valid), items={})
         .where(F.col(LINE_ID).isNotNull())
         .select(LINE_ID)
         .distinct()
@@ -228,7 +228,7 @@ def classify_claims_external(
     valid, quarantine = decode_records(program_output(saved))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     valid.drop("record").write.mode("overwrite").parquet(f"{out_dir}/claims")
-    unpacked = R.unpack_records(R.aligned_records(valid), items=dict(R.CODE_ITEMS))
+    unpacked = R.unpack_records(R.aligned_items(valid), items=dict(R.CODE_ITEMS))
     restored = R.restore_lines(line_spine(t.claim_lines()), unpacked)
     lines = describe_codes(restored, t.lookups()).select(*LINE_RESULT.fieldNames())
     _no_null_rows(lines).write.mode("overwrite").parquet(f"{out_dir}/lines")

@@ -54,38 +54,44 @@ def parse_records(
 
     A record is valid when it has exactly ``len(fields)`` well-formed fields
     and every integer field is empty or integer text in range. Other columns
-    of ``raw`` are kept.
+    of ``raw`` are kept. The record is split once, into its own column, so
+    the field expressions share it.
     """
+    keep = [c for c in raw.columns]
     rec = F.col(value)
-    parts = split_record(rec)
-    texts = {name: unquote(F.get(parts, i)) for i, (name, _) in enumerate(fields)}
+    split = raw.select(
+        *keep,
+        split_record(rec).alias("_parts"),
+        rec.rlike(record_pattern(len(fields))).alias("_shape_ok"),
+    )
+    texts = split.select(
+        *keep,
+        "_shape_ok",
+        *[unquote(F.get(F.col("_parts"), i)).alias(name) for i, (name, _) in enumerate(fields)],
+    )
     typed = {}
     checks = []
     for name, dtype in fields:
-        t = texts[name]
+        t = F.col(name)
         if isinstance(dtype, T.StringType):
             typed[name] = t
         else:
             v = t.try_cast(dtype)
             typed[name] = v
             checks.append(t.isNull() | (t.rlike(_INTEGER) & v.isNotNull()))
-    shape_ok = rec.rlike(record_pattern(len(fields)))
     typed_ok = F.lit(True)
     for c in checks:
         typed_ok = typed_ok & c
     problem = (
         F.when(rec.isNull(), F.lit("null record"))
-        .when(~shape_ok, F.lit(f"not {len(fields)} well-formed fields"))
+        .when(~F.col("_shape_ok"), F.lit(f"not {len(fields)} well-formed fields"))
         .when(~typed_ok, F.lit("non-integer value in an integer field"))
     )
-    keep = [c for c in raw.columns]
-    parsed = raw.select(*keep, problem.alias("problem"))
-    ok = F.col("problem").isNull()
-    return parsed.select(
+    return texts.select(
         *keep,
-        ok.alias("valid"),
-        "problem",
-        *[F.when(ok, typed[n]).alias(n) for n, _ in fields],
+        problem.isNull().alias("valid"),
+        problem.alias("problem"),
+        *[F.when(problem.isNull(), typed[n]).alias(n) for n, _ in fields],
     )
 
 
@@ -104,9 +110,12 @@ def decode_records(
     valid = (
         parsed.where("valid")
         .groupBy("record")
-        .agg(F.min("partition_id").alias("partition_id"))
+        .agg(
+            F.min("partition_id").alias("partition_id"),
+            F.any_value(F.struct(*names)).alias("_f"),
+        )
+        .select("partition_id", "record", *[F.col(f"_f.{n}").alias(n) for n in names])
     )
-    valid = parse_records(valid, fields).select("partition_id", "record", *names)
     quarantine = parsed.where(~F.col("valid")).select("partition_id", "record", "problem")
     return valid, quarantine
 
