@@ -20,6 +20,21 @@ from claimweave.schemas import CLAIM_KEY, LINE_ID, PACK_SEP
 
 HEADER_FIRST = ["providerid", "billtype", "dischargestatus", "providerzip", "svc_line"]
 
+# Line columns each fold reads; jobs pass them on so that only these
+# columns travel through the current-version aggregation.
+HEADER_COLUMNS = CLAIM_KEY + HEADER_FIRST + ["claim_fromdate", "claim_todate", "mr_paid", "operating_prv_id"]
+CODE_COLUMNS = (
+    CLAIM_KEY + [f"icddiag{i}" for i in range(1, 13)] + [f"poa{i}" for i in range(1, 13)] + ["icdversion"]
+)
+PACKED_COLUMNS = CLAIM_KEY + [
+    "hcpcs", "modifier", "modifier2", "revcode", "units", "paid", "fromdate", "svc_line", "allowed",
+    "patientpay", "pos",
+]
+RECORD_COLUMNS = list(dict.fromkeys(PACKED_COLUMNS + HEADER_COLUMNS + CODE_COLUMNS))
+LAYOUT_CHECK_COLUMNS = CLAIM_KEY + [
+    "hcpcs", "modifier", "modifier2", "revcode", "pos", "providerid", "providerzip", "operating_prv_id",
+] + [f"icddiag{i}" for i in range(1, 13)]
+
 
 def fold_claims(
     df: DataFrame, first: list[str] | tuple[str, ...] = (), **aggregates: Column

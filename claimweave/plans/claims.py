@@ -24,7 +24,7 @@ from claimweave.sources.tables import ClaimTables
 
 def pack_claim_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each claim's line values as aligned ';' lists in line-id order."""
-    return ops.pack_claim_lines(current(spark, root))
+    return ops.pack_claim_lines(current(spark, root, ops.PACKED_COLUMNS))
 
 
 _M2 = "CASE WHEN {x} IS NULL THEN '' ELSE CAST(CAST(round({x}, 2) AS DECIMAL(38,2)) AS VARCHAR) END"
@@ -50,7 +50,7 @@ FROM cur GROUP BY member_id, claimid"""
 
 def claim_header(spark: SparkSession, root: str) -> DataFrame:
     """Header values per claim: provider, dates, codes, totals, physician, ZIP."""
-    return ops.claim_header(current(spark, root))
+    return ops.claim_header(current(spark, root, ops.HEADER_COLUMNS))
 
 
 CLAIM_HEADER_SQL = sql.with_(sql.CURRENT, sql.FIRST_LINE) + """
@@ -65,7 +65,7 @@ JOIN first_line f ON f.member_id = c.member_id AND f.claimid = c.claimid"""
 
 def claim_diagnoses(spark: SparkSession, root: str) -> DataFrame:
     """The first line's principal diagnosis and packed secondary diagnoses."""
-    return ops.claim_diagnoses(current(spark, root))
+    return ops.claim_diagnoses(current(spark, root, ops.CODE_COLUMNS))
 
 
 CLAIM_DIAGNOSES_SQL = sql.with_(sql.CURRENT, sql.FIRST_LINE) + """
@@ -78,7 +78,7 @@ FROM first_line"""
 
 def claim_poa(spark: SparkSession, root: str) -> DataFrame:
     """The first line's normalized principal and packed secondary POA values."""
-    return ops.claim_poa(current(spark, root))
+    return ops.claim_poa(current(spark, root, ops.CODE_COLUMNS))
 
 
 _NP = "CASE WHEN {x} IN ('Y', 'N', 'U', 'W') THEN {x} WHEN {x} = '1' THEN 'Y' ELSE 'N' END"
@@ -90,7 +90,7 @@ FROM first_line"""
 
 def icd_qualifier(spark: SparkSession, root: str) -> DataFrame:
     """The diagnosis-code version qualifier of each claim."""
-    return ops.icd_qualifier(current(spark, root))
+    return ops.icd_qualifier(current(spark, root, ops.CLAIM_KEY + ["icdversion"]))
 
 
 ICD_QUALIFIER_SQL = sql.with_(sql.CURRENT, sql.FIRST_LINE) + """
@@ -103,7 +103,7 @@ FROM first_line"""
 def member_age(spark: SparkSession, root: str) -> DataFrame:
     """Claims with the member's sex, birth date and age at admission."""
     t = ClaimTables(spark, root)
-    return ops.member_age(current(spark, root), t.members())
+    return ops.member_age(current(spark, root, ops.CLAIM_KEY + ["claim_fromdate"]), t.members())
 
 
 MEMBER_AGE_SQL = sql.with_(sql.CURRENT) + """
@@ -177,7 +177,7 @@ JOIN first_line f ON f.member_id = l.member_id AND f.claimid = l.claimid"""
 def prepared_claims(spark: SparkSession, root: str) -> DataFrame:
     """Prepared claims (claimid plus the 56 layout fields), not saved."""
     t = ClaimTables(spark, root)
-    return claim_records(current(spark, root), t.members())
+    return claim_records(current(spark, root, ops.RECORD_COLUMNS), t.members())
 
 
 def prepare_claims(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -264,7 +264,7 @@ def conform_to_layout(spark: SparkSession, root: str) -> DataFrame:
 
 def check_layout(spark: SparkSession, root: str) -> DataFrame:
     """Claim fields whose values exceed the layout's field widths or slots."""
-    return layout_violations(current(spark, root))
+    return layout_violations(current(spark, root, ops.LAYOUT_CHECK_COLUMNS))
 
 
 CHECK_LAYOUT_SQL = sql.with_(sql.CURRENT, sql.FIRST_LINE) + """,

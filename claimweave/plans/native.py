@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimweave import session
 from claimweave.operators import classify as K
-from claimweave.operators.claims import fold_claims, pack_lines
+from claimweave.operators.claims import RECORD_COLUMNS, fold_claims, pack_lines
 from claimweave.operators.describe import describe_codes
 from claimweave.operators.layout import claim_records
 from claimweave.operators.results import check_no_nulls
@@ -244,7 +244,7 @@ def native_claim_results(spark: SparkSession, root: str) -> DataFrame:
     """The 186-field claim-level result of the rule-table classifier (not saved)."""
     rules = rule_tables(spark, root)
     t = ClaimTables(spark, root)
-    cur = current(spark, root)
+    cur = current(spark, root, list(dict.fromkeys(RECORD_COLUMNS + CLASSIFIER_LINE_COLUMNS)))
     flagged = K.line_flags(K.classify_lines(cur, rules), rules.codes)
     return native_claim_table(flagged, claim_records(cur, t.members()), rules.codes)
 
@@ -260,7 +260,7 @@ def classify_claims_native(spark: SparkSession, root: str, out_dir: str | None =
     out_dir = out_dir or session.fresh_path(spark, "native")
     rules = rule_tables(spark, root)
     t = ClaimTables(spark, root)
-    cur = current(spark, root)
+    cur = current(spark, root, list(dict.fromkeys(RECORD_COLUMNS + CLASSIFIER_LINE_COLUMNS)))
     flagged = session.materialize(K.line_flags(K.classify_lines(cur, rules), rules.codes))
     lines = describe_codes(
         flagged.select(LINE_ID, "finalgroup", "finalgrouptype", "finalgroupcategory"), t.lookups()
