@@ -53,7 +53,8 @@ def parse_records(
     """Parse every row of ``raw``: typed fields plus ``valid`` and ``problem``.
 
     A record is valid when it has exactly ``len(fields)`` well-formed fields
-    and every integer field is empty or integer text in range. Other columns
+    and every typed field is empty or readable as its type (integers as
+    integer text in range). Other columns
     of ``raw`` are kept. The record is split once, into its own column, so
     the field expressions share it.
     """
@@ -75,10 +76,14 @@ def parse_records(
         t = F.col(name)
         if isinstance(dtype, T.StringType):
             typed[name] = t
-        else:
+        elif isinstance(dtype, (T.IntegerType, T.LongType)):
             v = t.try_cast(dtype)
             typed[name] = v
             checks.append(t.isNull() | (t.rlike(_INTEGER) & v.isNotNull()))
+        else:
+            v = t.try_cast(dtype)
+            typed[name] = v
+            checks.append(t.isNull() | v.isNotNull())
     typed_ok = F.lit(True)
     for c in checks:
         typed_ok = typed_ok & c
@@ -123,7 +128,8 @@ def decode_records(
 def encode_records(df: DataFrame, columns: list[str] | None = None, sep: str = ",") -> DataFrame:
     """One headerless text record per row, fields in ``columns`` order.
 
-    Dates are written ``yyyy-MM-dd``; nulls become empty fields. A value
+    Dates are written ``yyyy-MM-dd`` and floating-point amounts with two
+    decimals (never in exponent notation); nulls become empty fields. A value
     holding the separator, a quote or a line break is quoted, with quotes
     doubled. Characters outside printable ASCII become '?', as the
     classifier reads single-byte text.
@@ -135,6 +141,8 @@ def encode_records(df: DataFrame, columns: list[str] | None = None, sep: str = "
         v = F.col(c)
         if types[c] == "date":
             v = F.date_format(v, "yyyy-MM-dd")
+        elif types[c] in ("double", "float"):
+            v = v.cast("decimal(38,2)").cast("string")
         else:
             v = v.cast("string")
         v = F.regexp_replace(v, r"[^\x20-\x7E\t]", "?")
