@@ -334,3 +334,19 @@ SELECT r.finalgroupcategory, count(*) AS lines, count(*) FILTER (WHERE r.finalgr
        count(*) FILTER (WHERE r.finalgroup = n.finalgroup) / count(*) AS agreement
 FROM restored r LEFT JOIN native n ON n.sequencenumber = r.sequencenumber
 GROUP BY r.finalgroupcategory"""
+
+
+def classifier_claim_status(spark: SparkSession, root: str) -> DataFrame:
+    """How the external classifier reported its claims: per rule version,
+    processed flag and claim type, the distinct valid records and the line
+    ids they list."""
+    valid, _ = valid_records(spark, root)
+    counted = R.item_counts(valid)
+    return counted.groupBy("versionused", "claimprocessedflag", "overallclaimtype").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("id_count").alias("lines")
+    )
+
+
+CLASSIFIER_CLAIM_STATUS_SQL = _DECODED + """
+SELECT versionused, claimprocessedflag, overallclaimtype, count(*) AS claims, sum(n) AS lines
+FROM counted GROUP BY 1, 2, 3"""

@@ -277,3 +277,35 @@ FROM p
 JOIN procedure_map a ON a.version = p.from_version
 JOIN procedure_map b ON b.version = p.to_version AND b.hcpcs = a.hcpcs
 WHERE p.to_version IS NOT NULL AND a.finalgroup <> b.finalgroup"""
+
+
+def regroup_impact(spark: SparkSession, root: str, version: str = "5.2.23.4") -> DataFrame:
+    """Lines, claims and charged money that would move between procedure
+    groups if every current line were grouped under ``version``.
+
+    Compares each line's procedure group under its claim's own version
+    ('0' without one) with its group under the chosen version, and keeps
+    the pairs that differ. Both lookups are equi-joins on the rule table.
+    """
+    rules = rule_tables(spark, root)
+    cur = current(spark, root, ["member_id", "claimid", "hcpcs", "claim_fromdate", "paid"])
+    claims = K.claim_versions(fold_claims(cur, admitdate=F.min("claim_fromdate")), rules.versions)
+    lines = cur.join(claims.select(*CLAIM_KEY, "versionused"), CLAIM_KEY)
+    own = K.assign_procedure_groups(lines, rules).select(
+        LINE_ID, *CLAIM_KEY, "hcpcs", "paid", F.col("procedure_group").alias("current_group")
+    )
+    chosen = K.assign_procedure_groups(own.withColumn("_version", F.lit(version)), rules, version_col="_version")
+    moved = chosen.where(F.col("current_group") != F.col("procedure_group"))
+    return moved.groupBy("current_group", F.col("procedure_group").alias("new_group")).agg(
+        F.count(F.lit(1)).alias("lines"), _claims().alias("claims"), _charges().alias("charges")
+    )
+
+
+REGROUP_IMPACT_SQL = sql.with_(sql.NATIVE) + """,
+moved AS (
+  SELECT pt.member_id, pt.claimid, pt.paid, pt.pgroup AS current_group,
+         coalesce(pm.finalgroup, '999') AS new_group
+  FROM pt LEFT JOIN procedure_map pm ON pm.version = '5.2.23.4' AND pm.hcpcs = coalesce(pt.hcpcs, 'XX'))
+SELECT current_group, new_group, count(*) AS lines, count(DISTINCT (member_id, claimid)) AS claims,
+       coalesce(sum(abs(paid)), 0.0) AS charges
+FROM moved WHERE current_group <> new_group GROUP BY 1, 2"""

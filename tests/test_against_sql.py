@@ -59,6 +59,8 @@ CASES = {
     "oversized_claims": (quality.oversized_claims, quality.OVERSIZED_CLAIMS_SQL),
     "member_duplicates": (quality.member_duplicates, quality.MEMBER_DUPLICATES_SQL),
     "load_group_lookups": (quality.load_group_lookups, quality.LOAD_GROUP_LOOKUPS_SQL),
+    "regroup_impact": (reports.regroup_impact, reports.REGROUP_IMPACT_SQL),
+    "classifier_claim_status": (external.classifier_claim_status, external.CLASSIFIER_CLAIM_STATUS_SQL),
 }
 
 # Estimates: compared with the exact count within the promised 5%.
