@@ -110,54 +110,74 @@ def unpack_records(records: DataFrame, items: dict[str, str] | None = None) -> D
     """One row per record and id position; the id list sets the length.
 
     ``items`` maps output names to packed fields; an item missing at a
-    position (shorter list) is null, longer lists are cut. ``record`` and
-    ``patientid`` ride along. Lists already split by ``item_arrays`` are
-    reused.
+    position (shorter list) is null, longer lists are cut. ``record``,
+    ``record_key`` and ``patientid`` ride along when present. Ids and items
+    are zipped into one array of structs cut to the id count and exploded,
+    so the work per record is linear in its length. Lists already split by
+    ``item_arrays`` are reused.
     """
     if items is None:
         items = {**CODE_ITEMS, "visitid": "itemvisitid", "packagingflag": "itempackagingflag"}
-    carry = [c for c in ("partition_id", "record", "patientid") if c in records.columns]
+    carry = [c for c in ("partition_id", "record", "record_key", "patientid") if c in records.columns]
     have = set(records.columns)
 
     def array_of(field: str) -> Column:
         return F.col(f"_l_{field}") if f"_l_{field}" in have else split_packed(F.col(field))
 
     ids = F.col("_ids") if "_ids" in have else split_packed(F.col(ID_FIELD))
-    arrays = records.select(
-        *carry,
-        ids.alias("_ids"),
-        *[array_of(src).alias(f"_a_{out}") for out, src in items.items()],
-    )
-    exploded = arrays.select(
-        *carry,
-        *[f"_a_{out}" for out in items],
-        F.posexplode("_ids").alias("_pos", "_id"),
+    zipped = F.slice(
+        F.arrays_zip(ids.alias("_id"), *[array_of(src).alias(out) for out, src in items.items()]),
+        1,
+        F.size(ids),
     )
+    exploded = records.select(*carry, F.posexplode(zipped).alias("_pos", "_z"))
     return exploded.select(
         *carry,
         (F.col("_pos") + 1).cast("int").alias("position"),
-        F.col("_id").try_cast("bigint").alias(LINE_ID),
-        *[F.get(F.col(f"_a_{out}"), F.col("_pos")).alias(out) for out in items],
+        F.col("_z._id").try_cast("bigint").alias(LINE_ID),
+        *[F.col(f"_z.{out}").alias(out) for out in items],
     )
 
 
-def restore_lines(spine: DataFrame, unpacked: DataFrame) -> DataFrame:
-    """Every spine line with its codes; lines nobody returned get '0'.
+def record_keys(records: DataFrame) -> DataFrame:
+    """Add ``record_key``, a 64-bit hash of the record text."""
+    return records.withColumn("record_key", F.xxhash64("record"))
+
 
-    When several records list a line, the record whose text sorts first
-    wins (then the earliest position), chosen with ``min_by`` in a partial
-    aggregation. Result ids outside the spine are dropped by the left join
-    from the spine; the spine keeps its integer id type.
+def restore_lines(spine: DataFrame, records: DataFrame, ids: Column | None = None) -> DataFrame:
+    """Every spine line with the codes of the records that list it; lines
+    nobody returned get '0'.
+
+    ``records`` are valid, aligned records (with their text). When several
+    records list a line, the record whose text sorts first wins, then the
+    earliest position. Unpacked rows carry only a 64-bit key of their
+    record, not its text: the text is joined in only for the few line ids
+    that several records list. Result ids outside the spine are dropped by
+    the left join from the spine, which keeps its integer id type. ``ids``
+    optionally limits the unpacked line ids (a predicate on ``sequencenumber``).
     """
     codes = list(CODE_ITEMS)
-    best = (
-        unpacked.where(F.col(LINE_ID).isNotNull())
+    keyed = record_keys(records)
+    unpacked = unpack_records(keyed.drop("record"), items=dict(CODE_ITEMS)).where(F.col(LINE_ID).isNotNull())
+    if ids is not None:
+        unpacked = unpacked.where(ids)
+    per_id = unpacked.groupBy(LINE_ID).agg(
+        F.min("record_key").alias("_k1"),
+        F.max("record_key").alias("_k2"),
+        F.min_by(F.struct(*codes), F.col("position")).alias("_c"),
+    )
+    single = per_id.where(F.col("_k1") == F.col("_k2")).select(LINE_ID, "_c")
+    shared = per_id.where(F.col("_k1") != F.col("_k2")).select(LINE_ID)
+    contested = unpacked.join(shared, LINE_ID, "left_semi")
+    texts = keyed.select("record_key", "record").join(
+        contested.select("record_key").distinct(), "record_key", "left_semi"
+    )
+    resolved = (
+        contested.join(texts, "record_key")
         .groupBy(LINE_ID)
-        .agg(
-            F.min_by(F.struct(*codes), F.struct("record", "position")).alias("_c"),
-        )
-        .select(LINE_ID, *[F.col(f"_c.{c}").alias(c) for c in codes])
+        .agg(F.min_by(F.struct(*codes), F.struct("record", "position")).alias("_c"))
     )
+    best = single.unionByName(resolved).select(LINE_ID, *[F.col(f"_c.{c}").alias(c) for c in codes])
     joined = spine.join(best, LINE_ID, "left")
     return joined.select(
         LINE_ID, *[F.coalesce(F.col(c), F.lit(UNRETURNED)).alias(c) for c in codes]

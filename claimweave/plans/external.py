@@ -58,8 +58,7 @@ def check_alignment(spark: SparkSession, root: str, strict: bool = False) -> Dat
 
 def _restored(spark: SparkSession, root: str) -> DataFrame:
     valid, _ = valid_records(spark, root)
-    unpacked = R.unpack_records(R.aligned_items(valid), items=dict(R.CODE_ITEMS))
-    return R.restore_lines(line_spine(ClaimTables(spark, root).claim_lines()), unpacked)
+    return R.restore_lines(line_spine(ClaimTables(spark, root).claim_lines()), R.aligned_items(valid))
 
 
 def restore_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -228,8 +227,7 @@ def classify_claims_external(
     valid, quarantine = decode_records(program_output(saved))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     valid.drop("record").write.mode("overwrite").parquet(f"{out_dir}/claims")
-    unpacked = R.unpack_records(R.aligned_items(valid), items=dict(R.CODE_ITEMS))
-    restored = R.restore_lines(line_spine(t.claim_lines()), unpacked)
+    restored = R.restore_lines(line_spine(t.claim_lines()), R.aligned_items(valid))
     lines = describe_codes(restored, t.lookups()).select(*LINE_RESULT.fieldNames())
     _no_null_rows(lines).write.mode("overwrite").parquet(f"{out_dir}/lines")
     return spark.read.parquet(f"{out_dir}/lines")

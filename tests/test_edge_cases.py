@@ -244,13 +244,19 @@ def test_alignment_cases(spark):
 
 def test_restore_fills_and_drops(spark):
     spine = spark.createDataFrame([(1,), (2,), (3,)], "sequencenumber bigint")
-    unpacked = spark.createDataFrame(
-        [("b", 1, 1, "6", "2", "1"), ("a", 1, 1, "7", "2", "1"), ("a", 2, 2, None, None, None), ("a", 3, 9, "8", "2", "1")],
-        "record string, position int, sequencenumber bigint, finalgroup string, finalgrouptype string, "
-        "finalgroupcategory string",
+    # made-up records: two list line 1 (the text sorting first wins), one
+    # has an empty item for line 2, one lists a line not in the spine
+    records = spark.createDataFrame(
+        [
+            ("b-record", "1", "6", "2", "1"),
+            ("a-record", "1;2", "7;", "2;", "1;"),
+            ("c-record", "9", "8", "2", "1"),
+        ],
+        "record string, medicalrecordnumber string, itemfinalgroup string, itemfinalgrouptype string, "
+        "itemfinalgroupcategory string",
     )
-    got = by_id(R.restore_lines(spine, unpacked), "sequencenumber", "finalgroup", "finalgrouptype")
-    assert got == {1: ("7", "2"), 2: ("0", "0"), 3: ("0", "0")}
+    got = by_id(R.restore_lines(spine, records), "sequencenumber", "finalgroup", "finalgrouptype")
+    assert got == {1: ("7", "2"), 2: ("", ""), 3: ("0", "0")}
 
 
 def test_encode_decode_round_trip(spark):
