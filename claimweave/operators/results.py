@@ -38,11 +38,12 @@ def item_arrays(df: DataFrame, items: list[str] = ALIGNED_ITEMS) -> DataFrame:
     The lists are split once into their own columns, so the alignment check
     and the unpacking reuse them instead of splitting the text again.
     """
-    return df.select(
-        "*",
+    once = F.struct(
         split_packed(F.col(ID_FIELD)).alias("_ids"),
         *[split_packed(F.col(c)).alias(f"_l_{c}") for c in items],
     )
+    # a one-row generator keeps later filters from re-splitting the text
+    return df.select("*", F.inline(F.array(once)))
 
 
 def item_counts(df: DataFrame, items: list[str] = ALIGNED_ITEMS) -> DataFrame:
@@ -139,9 +140,14 @@ def unpack_records(records: DataFrame, items: dict[str, str] | None = None) -> D
     )
 
 
-def record_keys(records: DataFrame) -> DataFrame:
-    """Add ``record_key``, a 64-bit hash of the record text."""
-    return records.withColumn("record_key", F.xxhash64("record"))
+def record_ranks(records: DataFrame) -> DataFrame:
+    """Add ``record_key``: a number that orders records as their text does.
+
+    The records are range-sorted by text once (one row per record, a
+    distributed sort) and numbered with ``monotonically_increasing_id``,
+    which grows with partition and position and so follows the sort.
+    """
+    return records.orderBy("record").withColumn("record_key", F.monotonically_increasing_id())
 
 
 def restore_lines(spine: DataFrame, records: DataFrame, ids: Column | None = None) -> DataFrame:
@@ -150,34 +156,22 @@ def restore_lines(spine: DataFrame, records: DataFrame, ids: Column | None = Non
 
     ``records`` are valid, aligned records (with their text). When several
     records list a line, the record whose text sorts first wins, then the
-    earliest position. Unpacked rows carry only a 64-bit key of their
-    record, not its text: the text is joined in only for the few line ids
-    that several records list. Result ids outside the spine are dropped by
-    the left join from the spine, which keeps its integer id type. ``ids``
-    optionally limits the unpacked line ids (a predicate on ``sequencenumber``).
+    earliest position. Unpacked rows carry the record's rank, not its text,
+    so a record of n lines adds n small rows to the shuffle rather than n
+    copies of itself. Result ids outside the spine are dropped by the left
+    join from the spine, which keeps its integer id type. ``ids`` optionally
+    limits the unpacked line ids (a predicate on ``sequencenumber``).
     """
     codes = list(CODE_ITEMS)
-    keyed = record_keys(records)
-    unpacked = unpack_records(keyed.drop("record"), items=dict(CODE_ITEMS)).where(F.col(LINE_ID).isNotNull())
+    ranked = record_ranks(records).drop("record")
+    unpacked = unpack_records(ranked, items=dict(CODE_ITEMS)).where(F.col(LINE_ID).isNotNull())
     if ids is not None:
         unpacked = unpacked.where(ids)
-    per_id = unpacked.groupBy(LINE_ID).agg(
-        F.min("record_key").alias("_k1"),
-        F.max("record_key").alias("_k2"),
-        F.min_by(F.struct(*codes), F.col("position")).alias("_c"),
-    )
-    single = per_id.where(F.col("_k1") == F.col("_k2")).select(LINE_ID, "_c")
-    shared = per_id.where(F.col("_k1") != F.col("_k2")).select(LINE_ID)
-    contested = unpacked.join(shared, LINE_ID, "left_semi")
-    texts = keyed.select("record_key", "record").join(
-        contested.select("record_key").distinct(), "record_key", "left_semi"
-    )
-    resolved = (
-        contested.join(texts, "record_key")
-        .groupBy(LINE_ID)
-        .agg(F.min_by(F.struct(*codes), F.struct("record", "position")).alias("_c"))
+    best = (
+        unpacked.groupBy(LINE_ID)
+        .agg(F.min_by(F.struct(*codes), F.struct("record_key", "position")).alias("_c"))
+        .select(LINE_ID, *[F.col(f"_c.{c}").alias(c) for c in codes])
     )
-    best = single.unionByName(resolved).select(LINE_ID, *[F.col(f"_c.{c}").alias(c) for c in codes])
     joined = spine.join(best, LINE_ID, "left")
     return joined.select(
         LINE_ID, *[F.coalesce(F.col(c), F.lit(UNRETURNED)).alias(c) for c in codes]

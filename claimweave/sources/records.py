@@ -55,16 +55,16 @@ def parse_records(
     A record is valid when it has exactly ``len(fields)`` well-formed fields
     and every typed field is empty or readable as its type (integers as
     integer text in range). Other columns
-    of ``raw`` are kept. The record is split once, into its own column, so
-    the field expressions share it.
+    of ``raw`` are kept. The record is split once and the field
+    expressions share the split.
     """
     keep = [c for c in raw.columns]
     rec = F.col(value)
-    split = raw.select(
-        *keep,
-        split_record(rec).alias("_parts"),
-        rec.rlike(record_pattern(len(fields))).alias("_shape_ok"),
-    )
+    # The split is the output of a one-row generator: filters on the parsed
+    # fields cannot be pushed beneath it, so the optimizer never copies the
+    # split into each predicate that uses a field.
+    once = F.struct(split_record(rec).alias("_parts"), rec.rlike(record_pattern(len(fields))).alias("_shape_ok"))
+    split = raw.select(*keep, F.inline(F.array(once)))
     texts = split.select(
         *keep,
         "_shape_ok",
