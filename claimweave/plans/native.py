@@ -7,7 +7,7 @@ read from the same folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimweave import session
@@ -168,13 +168,13 @@ LEFT JOIN group_categories c ON c.finalgroupcategory = r.finalgroupcategory"""
 CLASSIFY_CLAIMS_NATIVE_SQL = sql.with_(sql.NATIVE) + _DESCRIBE_SQL.format(src="native")
 
 
-def text(name: str):
+def text(name: str) -> Column:
     return F.col(name).cast("string")
 
 
-def native_claim_packing(flagged: DataFrame) -> DataFrame:
-    """Line outputs of the classifier packed per claim in line order."""
-    values = {
+def native_output_values() -> dict[str, Column]:
+    """Per-line outputs of the classifier, packed per claim in line order."""
+    return {
         "itemvisitid": text("itemvisitid"),
         "itemlinesinvisit": text("itemlinesinvisit"),
         "itemvisitdate": F.date_format("fromdate", "yyyy-MM-dd"),
@@ -192,41 +192,37 @@ def native_claim_packing(flagged: DataFrame) -> DataFrame:
         "itemoverallvisittype": text("itemoverallvisittype"),
         "itemvisitprocessedwarning": F.col("itemvisitprocessedwarning"),
     }
-    return pack_lines(flagged, values)
 
 
-def native_claim_table(flagged: DataFrame, prepared: DataFrame, codes: K.Codes) -> DataFrame:
+def native_claim_table(flagged: DataFrame, members: DataFrame, codes: K.Codes) -> DataFrame:
     """The claim-level result: the 56 prepared fields echoed, the classifier's
     outputs packed per line, and every output it does not compute as a
-    typed null (186 fields in all, plus ``claimid``)."""
+    typed null (186 fields in all, plus ``claimid``).
+
+    ``flagged`` are classified, flagged current lines that still carry the
+    line columns of the claim layout; inputs and outputs are folded in one
+    aggregation per claim.
+    """
     visits = K.summarize_visits(flagged, codes)
     with_visits = flagged.join(
         visits.select(*K.VISIT_KEY, "itemoverallvisittype", "itemvisitprocessedwarning"), K.VISIT_KEY, "left"
     )
-    packed = native_claim_packing(with_visits)
-    claim_level = fold_claims(
-        flagged,
-        versionused=F.max("versionused"),
-        _processed=F.bool_or("processed"),
-        _principal_missing=F.bool_or(F.col("principaldiagnosis").isNull()),
-        numvisits=F.max("visits_in_claim"),
-    )
-    claim_types = visits.groupBy(*CLAIM_KEY).agg(F.min("itemoverallvisittype").alias("overallclaimtype"))
-    claim_level = claim_level.join(claim_types, CLAIM_KEY, "left")
-    rejected = F.col("_principal_missing")
+    aggregates = {
+        "_version": F.max("versionused"),
+        "_processed": F.bool_or("processed"),
+        "_rejected": F.bool_or(F.col("principaldiagnosis").isNull()),
+        "_visits": F.max("visits_in_claim"),
+        "_claim_type": F.min("itemoverallvisittype"),
+    }
+    out = claim_records(with_visits, members, native_output_values(), aggregates)
+    rejected = F.col("_rejected")
     computed = {
-        "versionused": F.when(F.col("_processed"), F.col("versionused")),
+        "versionused": F.when(F.col("_processed"), F.col("_version")),
         "claimprocessedflag": F.when(rejected, F.lit(codes.rejected_flag)).otherwise(F.lit(0)),
         "claimedits": F.when(rejected, F.lit(codes.rejected_edit)),
-        "numvisits": F.when(F.col("_processed"), F.col("numvisits")).otherwise(F.lit(0)),
-        "overallclaimtype": F.col("overallclaimtype"),
+        "numvisits": F.when(F.col("_processed"), F.col("_visits")).otherwise(F.lit(0)),
+        "overallclaimtype": F.col("_claim_type"),
     }
-    out = (
-        prepared.withColumnRenamed("patientid", "member_id")
-        .join(claim_level, CLAIM_KEY, "left")
-        .join(packed, CLAIM_KEY, "left")
-        .withColumn("patientid", F.col("member_id"))
-    )
     cols = [F.col("claimid")]
     for f in CLAIM_RESULT.fields:
         if f.name in computed:
@@ -245,7 +241,7 @@ def native_claim_results(spark: SparkSession, root: str) -> DataFrame:
     t = ClaimTables(spark, root)
     cur = current(spark, root, list(dict.fromkeys(RECORD_COLUMNS + CLASSIFIER_LINE_COLUMNS)))
     flagged = K.line_flags(K.classify_lines(cur, rules), rules.codes)
-    return native_claim_table(flagged, claim_records(cur, t.members()), rules.codes)
+    return native_claim_table(flagged, t.members(), rules.codes)
 
 
 def classify_claims_native(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -266,7 +262,7 @@ def classify_claims_native(spark: SparkSession, root: str, out_dir: str | None =
     ).select(*LINE_RESULT.fieldNames())
     guarded = _fail_on_nulls(lines)
     guarded.write.mode("overwrite").parquet(f"{out_dir}/lines")
-    native_claim_table(flagged, claim_records(cur, t.members()), rules.codes).write.mode(
+    native_claim_table(flagged, t.members(), rules.codes).write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/claims")
     return spark.read.parquet(f"{out_dir}/lines")
