@@ -91,3 +91,12 @@ def join_skipping_nulls(arr: Column) -> Column:
 def join_keeping_slots(arr: Column) -> Column:
     """Join an array with ';', a null item leaving an empty slot."""
     return F.array_join(arr, PACK_SEP, "")
+
+
+def zip_items(*arrays: Column) -> Column:
+    """Parallel arrays as one array of structs, position by position.
+
+    The first array sets the length: shorter ones are padded with null and
+    longer ones are cut. Field names follow the (aliased) input columns.
+    """
+    return F.slice(F.arrays_zip(*arrays), 1, F.size(arrays[0]))

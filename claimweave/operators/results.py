@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimweave.functions.columns import zip_items
 from claimweave.schemas import LINE_ID, PACK_SEP
 
 # Item lists are cut at this length by the classifier; longer claims are
@@ -126,11 +127,7 @@ def unpack_records(records: DataFrame, items: dict[str, str] | None = None) -> D
         return F.col(f"_l_{field}") if f"_l_{field}" in have else split_packed(F.col(field))
 
     ids = F.col("_ids") if "_ids" in have else split_packed(F.col(ID_FIELD))
-    zipped = F.slice(
-        F.arrays_zip(ids.alias("_id"), *[array_of(src).alias(out) for out, src in items.items()]),
-        1,
-        F.size(ids),
-    )
+    zipped = zip_items(ids.alias("_id"), *[array_of(src).alias(out) for out, src in items.items()])
     exploded = records.select(*carry, F.posexplode(zipped).alias("_pos", "_z"))
     return exploded.select(
         *carry,

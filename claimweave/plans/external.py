@@ -19,6 +19,7 @@ from claimweave.plans.common import current
 from claimweave.plans.native import classified_lines
 from claimweave.schemas import CLAIM_KEY, CLAIM_LAYOUT, LINE_ID, LINE_RESULT, RESULT_RECORD_FIELDS
 from claimweave.sources.records import decode_records, encode_records, parse_records
+from claimweave.sources.sinks import write_results
 from claimweave.sources.tables import ClaimTables
 
 FIELD_NAMES = [n for n, _ in RESULT_RECORD_FIELDS]
@@ -226,11 +227,10 @@ def classify_claims_external(
     program_logs(saved).write.mode("overwrite").parquet(f"{out_dir}/logs")
     valid, quarantine = decode_records(program_output(saved))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    valid.drop("record").write.mode("overwrite").parquet(f"{out_dir}/claims")
     restored = R.restore_lines(line_spine(t.claim_lines()), R.aligned_items(valid))
     lines = describe_codes(restored, t.lookups()).select(*LINE_RESULT.fieldNames())
-    _no_null_rows(lines).write.mode("overwrite").parquet(f"{out_dir}/lines")
-    return spark.read.parquet(f"{out_dir}/lines")
+    saved = write_results(valid.drop("record"), _no_null_rows(lines), out_dir)
+    return saved["lines"]
 
 
 def classifier_error_log(

@@ -18,6 +18,7 @@ from claimweave.operators.layout import claim_records
 from claimweave.plans import sql
 from claimweave.plans.common import CLASSIFIER_LINE_COLUMNS, current, rule_tables
 from claimweave.schemas import CLAIM_KEY, CLAIM_RESULT, LINE_ID, LINE_RESULT
+from claimweave.sources.sinks import write_results
 from claimweave.sources.tables import ClaimTables
 
 
@@ -260,12 +261,8 @@ def classify_claims_native(spark: SparkSession, root: str, out_dir: str | None =
     lines = describe_codes(
         flagged.select(LINE_ID, "finalgroup", "finalgrouptype", "finalgroupcategory"), t.lookups()
     ).select(*LINE_RESULT.fieldNames())
-    guarded = _fail_on_nulls(lines)
-    guarded.write.mode("overwrite").parquet(f"{out_dir}/lines")
-    native_claim_table(flagged, t.members(), rules.codes).write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/claims")
-    return spark.read.parquet(f"{out_dir}/lines")
+    saved = write_results(native_claim_table(flagged, t.members(), rules.codes), _fail_on_nulls(lines), out_dir)
+    return saved["lines"]
 
 
 def _fail_on_nulls(df: DataFrame) -> DataFrame:

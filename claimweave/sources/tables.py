@@ -46,6 +46,11 @@ class ClaimTables:
         }
 
 
+def load_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The validated label lookups of a folder: ``groups``, ``types``, ``categories``."""
+    return ClaimTables(spark, root).lookups()
+
+
 def validated_lookup(df: DataFrame, key: str, name: str) -> DataFrame:
     """Fail the job that uses a lookup holding a null field or a repeated code.
 
