@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries of the jobs.
+"""SQL fragments shared by the plain-SQL statements of the jobs.
 
 Each job module keeps a plain-SQL statement of what it computes (DuckDB
 dialect, over views named like the tables). The tests compare every job
