@@ -170,26 +170,59 @@ def packed_line_values() -> dict[str, Column]:
     }
 
 
+# Width of the line-id ranges packed together before a claim's ranges are
+# joined: the most lines any first-level group can hold.
+PACK_CHUNK_IDS = 4096
+
+
+def pack_chunk(order: str = LINE_ID) -> Column:
+    """The line-id range a line belongs to; ranges follow line-id order."""
+    return F.floor(F.col(order) / F.lit(PACK_CHUNK_IDS)).alias("_chunk")
+
+
+def pack_chunks(lines: DataFrame, values: dict[str, Column], order: str = LINE_ID, **aggregates: Column) -> DataFrame:
+    """First packing level: per claim and line-id range, each value packed
+    in line order (one slot per line, null as an empty slot), plus named
+    aggregates over the range. A range holds at most ``PACK_CHUNK_IDS``
+    lines, so no group of this level is unbounded."""
+    items = F.struct(F.col(order).alias("_o"), *[v.alias(n) for n, v in values.items()])
+    grouped = lines.groupBy(*CLAIM_KEY, pack_chunk(order)).agg(
+        F.array_sort(F.collect_list(items)).alias("_items"), *[e.alias(n) for n, e in aggregates.items()]
+    )
+    return grouped.select(
+        *CLAIM_KEY,
+        "_chunk",
+        *[F.array_join(F.transform("_items", _field(n)), PACK_SEP, "").alias(n) for n in values],
+        *aggregates,
+    )
+
+
+def join_chunks(names: list[str]) -> dict[str, Column]:
+    """Second level: aggregates that join a claim's packed ranges in order."""
+    parts = F.array_sort(F.collect_list(F.struct(F.col("_chunk"), *[F.col(n) for n in names])))
+    return {"_parts": parts}
+
+
+def chunk_fields(names: list[str]) -> list[Column]:
+    return [F.array_join(F.transform("_parts", _field(n)), PACK_SEP).alias(n) for n in names]
+
+
 def pack_lines(
     lines: DataFrame, values: dict[str, Column], order: str = LINE_ID
 ) -> DataFrame:
     """Pack per-line values into aligned ';' lists, one slot per line.
 
-    One sorted ``collect_list`` of structs per claim keeps every field in
-    the same line order; a null value leaves an empty slot, so all fields
-    have as many slots as the claim has lines. The record layout needs the
-    whole claim in one row, so this is the one fold that gathers lines.
+    Lines are packed in two levels: within bounded line-id ranges of a claim
+    (sorting and formatting happen there, in parallel), then the ranges'
+    packed texts are joined in range order. A null value leaves an empty
+    slot, so all fields have as many slots as the claim has lines. The
+    record layout needs each claim as one row, so the second level holds one
+    claim's packed text, which is the size of the output row itself.
     """
     names = list(values)
-    items = F.struct(F.col(order).alias("_o"), *[v.alias(n) for n, v in values.items()])
-    packed = lines.groupBy(*CLAIM_KEY).agg(F.array_sort(F.collect_list(items)).alias("_items"))
-    return packed.select(
-        *CLAIM_KEY,
-        *[
-            F.array_join(F.transform("_items", _field(n)), PACK_SEP, "").alias(n)
-            for n in names
-        ],
-    )
+    chunks = pack_chunks(lines, values, order)
+    packed = chunks.groupBy(*CLAIM_KEY).agg(*[e.alias(n) for n, e in join_chunks(names).items()])
+    return packed.select(*CLAIM_KEY, *chunk_fields(names))
 
 
 def _field(name: str):

@@ -209,11 +209,11 @@ def native_claim_table(flagged: DataFrame, members: DataFrame, codes: K.Codes) -
         visits.select(*K.VISIT_KEY, "itemoverallvisittype", "itemvisitprocessedwarning"), K.VISIT_KEY, "left"
     )
     aggregates = {
-        "_version": F.max("versionused"),
-        "_processed": F.bool_or("processed"),
-        "_rejected": F.bool_or(F.col("principaldiagnosis").isNull()),
-        "_visits": F.max("visits_in_claim"),
-        "_claim_type": F.min("itemoverallvisittype"),
+        "_version": (F.max("versionused"), "max"),
+        "_processed": (F.bool_or("processed"), "bool_or"),
+        "_rejected": (F.bool_or(F.col("principaldiagnosis").isNull()), "bool_or"),
+        "_visits": (F.max("visits_in_claim"), "max"),
+        "_claim_type": (F.min("itemoverallvisittype"), "min"),
     }
     out = claim_records(with_visits, members, native_output_values(), aggregates)
     rejected = F.col("_rejected")
