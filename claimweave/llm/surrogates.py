@@ -47,18 +47,22 @@ CREDENTIALS = "password passwd pwd secret token api_key apikey access_key"
 _ALL_GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "secret": rf'(?<=\b(?:{CREDENTIALS.replace(" ", "|")})["\']?\s?[=:]\s?["\']?)[A-Za-z0-9+/_-]{{8,}}',
+    "secret": rf'(?<=[=:]["\' ]{{0,2}})(?<=\b(?:{CREDENTIALS.replace(" ", "|")})["\']?\s?[=:]\s?["\']?)[A-Za-z0-9+/_-]{{8,}}',
     "access_key": r"(?<![\p{L}\d])AKIA[A-Z0-9]{16}(?![\p{L}\d])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}"
              r"|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "given": rf"(?<!\p{{L}})(?:{_ALL_GIVEN})(?!\p{{L}})",
-    "family": rf"(?<=(?<!\p{{L}})(?:{_ALL_GIVEN}|{ADDRESSES.replace('.', chr(92) + '.').replace(' ', '|')}) )"
+    "given": rf"(?=\p{{Lu}})(?:{_ALL_GIVEN})(?!\p{{L}})",
+    "family": rf"(?=\p{{Lu}}\p{{Ll}})(?<=(?<!\p{{L}})(?:{_ALL_GIVEN}|{ADDRESSES.replace('.', chr(92) + '.').replace(' ', '|')}) )"
               r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?!\p{L})",
 }
-# Only these characters can start an entity; the look-ahead spares the rest of a text the alternatives.
-_ENTITY = r"(?=[\p{L}\p{N}._%+(/-])(?:" + "|".join(_PATTERNS.values()) + ")"
+# Entities start where a word or number starts, which spares most positions of a text the alternatives.
+_ENTITY = r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}._%+(/-])(?:" + "|".join(_PATTERNS.values()) + ")"
+
+# What every text with an entity holds, found much faster: a sign of an address, number or credential, or a name.
+_SIGN = r"[0-9@=:]"
+_NAME = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_ALL_GIVEN}|{ADDRESSES.replace('.', '').replace(' ', '|')})(?!\p{{L}})"
 
 
 def _kind(mention: Column) -> Column:
@@ -188,7 +192,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     texts stay as they are. Rows are kept one for one, repeated ones too.
     """
     text, columns = F.col(text_col), [c for c in docs.columns if c != "n_replaced"]
-    holds = F.coalesce(text.rlike(_ENTITY), F.lit(False))
+    holds = F.coalesce((text.rlike(_SIGN) | text.rlike(_NAME)) & text.rlike(_ENTITY), F.lit(False))
     held = docs.select(*columns).where(holds)
     mentions = saved(
         held.select(F.xxhash64(text).alias("_text"), F.explode(F.regexp_extract_all(text, F.lit(_ENTITY), 0)).alias("mention"))
