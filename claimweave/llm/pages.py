@@ -142,8 +142,8 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
         F.any_value("parts").alias("parts")), "subtrees")
     sizes = found.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     counts = found.select("host", F.explode("parts").alias("part")).groupBy("host", "part").agg(F.count("*").alias("n"))
-    return (counts.where(F.col("n") >= min_pages).join(sizes, "host").where(F.col("n") >= min_share * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("part").alias("templates")))
+    return saved(counts.where(F.col("n") >= min_pages).join(sizes, "host").where(F.col("n") >= min_share * F.col("pages"))
+                 .groupBy("host").agg(F.collect_list("part").alias("templates")), "site-templates")
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
