@@ -90,6 +90,7 @@ def run_external(
     logs: bool = True,
     keep_files: bool = False,
     encoding: str = "ascii",
+    output_encoding: str = "utf-8",
     timeout_seconds: float | None = None,
 ) -> DataFrame:
     """Run ``command`` once per non-empty partition of ``records[value]``.
@@ -99,7 +100,9 @@ def run_external(
     ``edit`` logs when the program wrote them. ``scratch_root`` must be a
     folder mounted on every executor; each task attempt makes a new folder
     under it and removes it afterwards unless ``keep_files``. Characters
-    the ``encoding`` cannot hold are written as '?'.
+    the ``encoding`` cannot hold are written as '?'; output is read as
+    ``output_encoding``. A program that fails fails the task, with the ends
+    of its error stream and error log in the message.
     """
     root = _local_folder(scratch_root)
     col = records.select(value)
@@ -126,11 +129,13 @@ def run_external(
             if written == 0:
                 return
             args = program_arguments(command, run_options(in_path, out_path, err_path, edit_path, options))
-            subprocess.run(args, check=True, cwd=work, timeout=timeout_seconds,
-                           stdout=subprocess.DEVNULL, stderr=subprocess.PIPE)
+            done = subprocess.run(args, cwd=work, timeout=timeout_seconds, stdout=subprocess.DEVNULL, stderr=subprocess.PIPE)
+            if done.returncode:
+                raise RuntimeError(f"{command[0]} ended with status {done.returncode} on partition {pid}: "
+                                   f"{done.stderr[-2000:].decode('utf-8', 'replace')}\n{_tail(err_path)}")
             for kind, path in ((RECORD, out_path), (ERROR_LOG, err_path), (EDIT_LOG, edit_path)):
                 if path and os.path.exists(path):
-                    yield from _file_batches(pid, kind, path, encoding)
+                    yield from _file_batches(pid, kind, path, output_encoding)
         finally:
             if not keep_files:
                 shutil.rmtree(work, ignore_errors=True)
@@ -138,6 +143,15 @@ def run_external(
     return col.mapInArrow(run_partition, RUN_SCHEMA)
 
 
+def _tail(path: str | None, size: int = 2000) -> str:
+    """The end of a text file, '' if there is none."""
+    if not path or not os.path.exists(path):
+        return ""
+    with open(path, "rb") as fh:
+        fh.seek(max(0, os.path.getsize(path) - size))
+        return fh.read().decode("utf-8", "replace")
+
+
 def _file_batches(pid: int, kind: str, path: str, encoding: str, size: int = 10_000):
     schema = pa.schema([("partition_id", pa.int32()), ("kind", pa.string()), ("value", pa.string())])
     buf: list[str] = []

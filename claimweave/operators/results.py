@@ -89,11 +89,8 @@ def check_alignment(records: DataFrame, cap: int = ITEM_CAP, strict: bool = Fals
         F.greatest(*lens).cast("int").alias("longest"),
     )
     if strict:
-        fail = F.raise_error(F.concat(F.lit("misaligned classifier record for "), F.col("patientid")))
-        bad = bad.select(
-            F.coalesce(fail.cast("string"), F.col("patientid")).alias("patientid"),
-            *[c for c in bad.columns if c != "patientid"],
-        )
+        fail = F.raise_error(F.concat(F.lit("misaligned classifier record for "), F.coalesce("patientid", F.lit("no patient"))))
+        bad = bad.where(fail.cast("boolean"))  # a filter is evaluated whichever columns are read
     return bad
 
 
@@ -186,14 +183,6 @@ def check_no_nulls(df: DataFrame, strict: bool = True) -> DataFrame:
     )
     long = counts.unpivot([], df.columns, "column_name", "nulls")
     if strict:
-        long = long.select(
-            "column_name",
-            F.when(
-                F.col("nulls") > 0,
-                F.raise_error(F.concat(F.lit("null values in column "), F.col("column_name"))),
-            )
-            .otherwise(F.col("nulls"))
-            .cast("bigint")
-            .alias("nulls"),
-        )
+        fail = F.raise_error(F.concat(F.lit("null values in column "), F.col("column_name")))
+        long = long.where(F.when(F.col("nulls") > 0, fail.cast("boolean")).otherwise(F.lit(True)))
     return long

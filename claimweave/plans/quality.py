@@ -81,7 +81,7 @@ def late_arriving_lines(spark: SparkSession, root: str) -> DataFrame:
     per_claim = per_line.groupBy(*CLAIM_KEY).agg(F.min("first_loaded_at").alias("claim_first_loaded_at"))
     joined = per_line.join(per_claim, CLAIM_KEY)
     gap = _seconds_between("claim_first_loaded_at", "first_loaded_at")
-    return joined.where(gap > LATE_AFTER_SECONDS).select(
+    return joined.where(F.expr(f"first_loaded_at > claim_first_loaded_at + INTERVAL '{LATE_AFTER_SECONDS}' SECOND")).select(
         LINE_ID,
         *CLAIM_KEY,
         "first_loaded_at",

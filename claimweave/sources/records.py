@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 from claimweave.schemas import RESULT_RECORD_FIELDS
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive groups match in a loop; plain ones would recurse once per repetition and exhaust the stack on long fields.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # A comma outside quotes: an even number of quotes follows it.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def record_pattern(n_fields: int) -> str:

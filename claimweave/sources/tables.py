@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimweave import schemas
+from claimweave.functions.columns import MAX_DIAGNOSIS_SLOTS
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,8 +21,17 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one named table under ``root`` with its declared schema."""
-    schema = schemas.TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    schema, path = schemas.TABLE_SCHEMAS[name], table_path(root, name)
+    if name == "claim_lines":
+        schema = with_further_slots(schema, spark.read.parquet(path).columns)
+    return spark.read.schema(schema).parquet(path)
+
+
+def with_further_slots(schema: T.StructType, columns: list[str]) -> T.StructType:
+    """The schema of claim lines with the further diagnosis and POA slots a file has, up to the last slot read."""
+    slots = [f"{family}{n}" for family in ("icddiag", "poa") for n in range(1, MAX_DIAGNOSIS_SLOTS + 1)]
+    more = [s for s in slots if s in columns and s not in schema.names]
+    return T.StructType([*schema.fields, *[T.StructField(s, T.StringType()) for s in more]])
 
 
 class ClaimTables:
