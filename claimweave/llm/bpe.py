@@ -35,7 +35,7 @@ _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _SPACE_RUN = re.compile(r"\s\s")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -49,7 +49,7 @@ class Vocabulary:
         self.cached_chunks = cached_chunks
         self.follows: dict[tuple[bytes, bytes], bool] = {}
         data = json.loads(spec)
-        letters = _byte_letters()
+        letters = byte_letters()
         as_bytes = lambda token: bytes(letters[c] for c in token)
         self.ids = {as_bytes(t): i for t, i in data["model"]["vocab"].items()}
         merges = (m.split(" ") if isinstance(m, str) else m for m in data["model"]["merges"])

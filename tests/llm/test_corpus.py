@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -162,12 +164,36 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found["a"].message == '{"arguments":{"x":2,"y":1.5},"id":"a","name":"add","result":"say \\"3\\""}'
 
 
-def test_overlapping_windows_score_each_token_once():
-    symbol_of, within = scoring.symbols(np.arange(400.0))
-    model = scoring.fit(symbol_of, within, [np.arange(300)], steps=1)
-    for name in model.weights:  # without weights every symbol is equally likely
-        model.weights[name] = np.zeros_like(model.weights[name])
-    for n in (0, 1, 31, 32, 33, 63, 64, 65, 200):
-        ids = np.arange(n)
-        expected = within[ids].sum() + within[-1] - (n + 1) * np.log10(scoring.SYMBOLS)
-        assert model.log10_probability(ids) == pytest.approx(expected, rel=1e-5)
+def test_overlapping_windows_score_each_word_once():
+    rng = np.random.default_rng(5)
+    lengths = np.array([1, 31, 32, 33, 64, 65, 200])
+    texts = [np.append(rng.integers(1, scoring.SYMBOLS, n - 1), 0) for n in lengths]
+    model = scoring.fit(texts, np.full(scoring.SYMBOLS, 1 / scoring.SYMBOLS), end=0, steps=20)
+    together = model.log_probabilities(np.concatenate(texts), lengths)
+    w, expected = model.weights, []
+    for text in texts:  # word by word, with the context its window gives it
+        for i, aim in enumerate(text):
+            first = max(0, i // scoring.HALF - 1) * scoring.HALF
+            at = np.arange(first, i + 1)
+            x = w["embed"][np.concatenate([[0], text])[at]] + w["place"][at - (i // scoring.HALF - 1) * scoring.HALF]
+            a = np.exp((x @ w["k"]) @ (x[-1] @ w["q"]) / np.sqrt(scoring.WIDTH))
+            logits = (x[-1] + a / a.sum() @ (x @ w["v"]) @ w["o"]) @ w["out"] + w["bias"]
+            expected.append(logits[aim] - np.log(np.exp(logits).sum()))
+    assert together == pytest.approx(np.array(expected), abs=1e-4)
+
+
+def test_scores_count_all_training_words_and_learn_from_context(spark):
+    rng = np.random.default_rng(9)  # two made-up languages that share no word
+    words = [[f"{a}{b}" for a in "bdfgklmn" for b in vowels] for vowels in ("aeiou", ("ar", "er", "or", "ur"))]
+    rows = [(i, " ".join(rng.choice(words[i % 2], 400))) for i in range(200)] + [(200, None), (201, "Zebra ba"), (201, "BA"), (None, "")]
+    spec = bpe.read_vocabulary()
+    found = scoring.score(spark.createDataFrame(rows, "doc_id long, text string"), spec).collect()
+    kept = [t for i, t in rows if i is None or zlib.crc32(str(i).encode()) % 5 != 1]
+    counts = Counter(w for t in kept for w in [*(t or "").lower().split(), ""])
+    total, mass = sum(counts.values()), sum(counts.values()) + 0.5 * (len(counts) + 1)
+    expected = sorted((str(i), len(w), sum(x in counts for x in w), total, round(sum(np.log10((counts[x] + 0.5) / mass) for x in w), 6))
+                      for i, t in rows for w in [[*(t or "").lower().split(), ""]])
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == expected
+    tested = [r for r in found if r.held_out and r.n_tokens > 50]
+    assert sum(r.score for r in tested) > sum(r.base_score for r in tested) + 0.2 * sum(r.n_tokens for r in tested)
+    assert scoring.score(spark.createDataFrame([], "doc_id long, text string"), spec).count() == 0
