@@ -44,16 +44,29 @@ def levels(calls: DataFrame) -> DataFrame:
     Calls that use each other in a circle, or a call that does not exist,
     have no level and are left out.
     """
-    uses = saved(calls.select("conv_id", "call_id", F.explode(F.array_distinct("uses")).alias("used")), "tool-uses")
-    needs = uses.groupBy("conv_id", "call_id").agg(F.count("*").alias("needed"))
-    placed = saved(calls.join(needs, ["conv_id", "call_id"], "left_anti").select("conv_id", "call_id", F.lit(0).alias("level")), "tool-levels")
+    key, used = ["conv_id", "call_id"], F.array_distinct("uses")
+    # Calls that use one other form chains. Each round doubles the steps a call looks up its chain, to the call at the top.
+    chains = saved(calls.where(F.size(used) == 1).select(*key, used[0].alias("top"), F.lit(1).alias("steps")), "tool-chains")
+    longest = chains.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    for _ in range(longest.bit_length()):
+        above = chains.select("conv_id", F.col("call_id").alias("top"), F.col("top").alias("higher"), F.col("steps").alias("more"))
+        chains = saved(chains.join(above, ["conv_id", "top"], "left").select(
+            *key, F.coalesce("higher", "top").alias("top"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps")), "tool-chains")
+    # Calls that use several others wait until all of them have a level.
+    several = calls.where(F.size(used) > 1).select(*key, F.explode(used).alias("used"))
+    uses = saved(several.join(chains.withColumnRenamed("call_id", "used"), ["conv_id", "used"], "left").select(
+        *key, F.coalesce("top", "used").alias("top"), F.coalesce("steps", F.lit(0)).alias("steps")), "tool-uses")
+    needs = uses.groupBy(*key).agg(F.count("*").alias("needed"))
+    placed = saved(calls.where(F.size(used) == 0).select(*key, F.lit(0).alias("level")), "tool-levels")
     while True:
-        ready = uses.join(placed.withColumnRenamed("call_id", "used"), ["conv_id", "used"]).groupBy("conv_id", "call_id").agg(
-            F.count("*").alias("met"), (F.max("level") + 1).alias("level")).join(needs, ["conv_id", "call_id"])
-        new = ready.where("met = needed").select("conv_id", "call_id", "level").join(placed, ["conv_id", "call_id"], "left_anti")
+        ready = uses.join(placed.withColumnRenamed("call_id", "top"), ["conv_id", "top"]).groupBy(*key).agg(
+            F.count("*").alias("met"), (F.max(F.col("level") + F.col("steps")) + 1).alias("level")).join(needs, key)
+        new = ready.where("met = needed").select(*key, "level").join(placed, key, "left_anti")
         if new.limit(1).isEmpty():
-            return placed
+            break
         placed = saved(placed.unionByName(new), "tool-levels")
+    return placed.unionByName(chains.join(placed.withColumnRenamed("call_id", "top"), ["conv_id", "top"]).select(
+        *key, (F.col("level") + F.col("steps")).alias("level")))
 
 
 def link(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) -> DataFrame:

@@ -164,6 +164,16 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found["a"].message == '{"arguments":{"x":2,"y":1.5},"id":"a","name":"add","result":"say \\"3\\""}'
 
 
+def test_levels_of_long_chains_joins_and_circles(spark):
+    uses = {"c0": []} | {f"c{i}": [f"c{i - 1}"] for i in range(1, 38)} | {
+        "join": ["c5", "c37", "c5"], "after": ["join"], "both": ["after", "c0"], "self": ["self"], "x": ["y"], "y": ["z"], "z": ["x"],
+        "on_circle": ["x"], "half": ["c1", "x"], "lost": ["nowhere"], "after_lost": ["lost"]}
+    calls = spark.createDataFrame([(1, k, v) for k, v in uses.items()], "conv_id long, call_id string, uses array<string>")
+    found = [(r.call_id, r.level) for r in toolcalls.levels(calls).collect()]
+    assert sorted(found) == sorted([(f"c{i}", i) for i in range(38)] + [("join", 38), ("after", 39), ("both", 40)])
+    assert toolcalls.levels(calls.limit(0)).count() == 0
+
+
 def test_overlapping_windows_score_each_word_once():
     rng = np.random.default_rng(5)
     lengths = np.array([1, 31, 32, 33, 64, 65, 200])
