@@ -207,3 +207,12 @@ def test_scores_count_all_training_words_and_learn_from_context(spark):
     tested = [r for r in found if r.held_out and r.n_tokens > 50]
     assert sum(r.score for r in tested) > sum(r.base_score for r in tested) + 0.2 * sum(r.n_tokens for r in tested)
     assert scoring.score(spark.createDataFrame([], "doc_id long, text string"), spec).count() == 0
+
+
+def test_every_subword_counts_in_a_score(spark):
+    rows = [(i, "plain words of a small corpus") for i in range(20)]  # then held-out texts with made-up words
+    rows += [(23, "plain blorptastic"), (27, "plain blorptasticzwq"), (38, "a" * 50), (39, "a" * 5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in scoring.score(docs, bpe.read_vocabulary()).collect()}
+    assert found[27] < found[23] - 1
+    assert found[39] < 10 * found[38]
