@@ -178,7 +178,8 @@ def test_overlapping_windows_score_each_word_once():
     rng = np.random.default_rng(5)
     lengths = np.array([1, 31, 32, 33, 64, 65, 200])
     texts = [np.append(rng.integers(1, scoring.SYMBOLS, n - 1), 0) for n in lengths]
-    model = scoring.fit(texts, np.full(scoring.SYMBOLS, 1 / scoring.SYMBOLS), end=0, steps=20)
+    model = scoring.AttentionModel(scoring.first_weights(np.full(scoring.SYMBOLS, 1 / scoring.SYMBOLS)), end=0)
+    assert scoring.fit(model, [(np.concatenate(texts), lengths)], passes=20) == 17
     together = model.log_probabilities(np.concatenate(texts), lengths)
     w, expected = model.weights, []
     for text in texts:  # word by word, with the context its window gives it
@@ -216,3 +217,17 @@ def test_every_subword_counts_in_a_score(spark):
     found = {r.doc_id: r.score for r in scoring.score(docs, bpe.read_vocabulary()).collect()}
     assert found[27] < found[23] - 1
     assert found[39] < 10 * found[38]
+
+
+def test_all_training_texts_shape_the_model(spark):
+    end = 999
+    texts = [[n, 200 + n % 300, end] for n in range(500)]  # every text holds a subword that few others do
+    rows = [(n, np.array(t, np.int32).tobytes()) for n, t in enumerate(texts)]
+    train = spark.createDataFrame(rows, "row long, ids binary")
+    counts = np.bincount(np.concatenate(texts), minlength=end + 1).astype(float)
+    symbol_of = scoring.group_subwords(train, counts)
+    assert (symbol_of[:500] < scoring.SYMBOLS - 1).all() and (symbol_of[500:end] == scoring.SYMBOLS - 1).all()
+    shares = np.full(scoring.SYMBOLS, 1 / scoring.SYMBOLS)
+    model = scoring.train_model(train, symbol_of, counts, shares)
+    moved = (model.weights["embed"] != scoring.first_weights(shares)["embed"]).any(axis=1)
+    assert moved[np.unique(symbol_of[np.concatenate(texts)])].all()
