@@ -24,7 +24,8 @@ from claimweave.llm.common import read, saved
 MIN_PAGES = 10
 MIN_SHARE = 0.5
 
-_RAW = "script style noscript template svg iframe textarea title select button head object"
+_RAW = "script style textarea title"  # hold text only, to the end of the page if need be
+_HIDDEN = set("noscript template svg iframe select button object".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + _RAW.replace(" ", "|") + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
@@ -47,6 +48,20 @@ def _is_marked(attrs: str) -> bool:
     return any(not _MARKED.isdisjoint(_WORD.findall("".join(found).lower())) for found in _MARKS.findall(attrs))
 
 
+def _ended(tokens: list[re.Match]) -> set[int]:
+    """Where the hidden elements start that have an end tag; one without would hide the rest of the page."""
+    started: dict[str, list[int]] = {tag: [] for tag in _HIDDEN}
+    found = set()
+    for token in tokens:
+        starts = started.get((token["tag"] or "").lower())
+        if starts is not None:
+            if not token["close"]:
+                starts.append(token.start())
+            elif starts:
+                found.add(starts.pop())
+    return found
+
+
 def elements(page: str) -> tuple[list[str], list[tuple[int, int, bool]]]:
     """The text pieces of a page, and its elements as ``(first piece, end, is main)``.
 
@@ -57,6 +72,8 @@ def elements(page: str) -> tuple[list[str], list[tuple[int, int, bool]]]:
     pieces: list[str] = []
     spans: list[tuple[int, int, bool]] = []
     path: list[tuple[str, int, bool]] = []  # tag, first piece, whether its text is left out
+    tokens = [*_TOKEN.finditer(page)]
+    ended = _ended(tokens)
     at = 0
 
     def close(to: int) -> None:
@@ -65,7 +82,7 @@ def elements(page: str) -> tuple[list[str], list[tuple[int, int, bool]]]:
             if not hidden and first < len(pieces):
                 spans.append((first, len(pieces), tag in _MAIN))
 
-    for token in [*_TOKEN.finditer(page), None]:
+    for token in [*tokens, None]:
         end = token.start() if token else len(page)
         if end > at and not (path and path[-1][2]):
             pieces.append(html.unescape(page[at:end]))
@@ -93,7 +110,7 @@ def elements(page: str) -> tuple[list[str], list[tuple[int, int, bool]]]:
                         break
             hidden = bool(path) and path[-1][2]
             inside = any(t in _MAIN for t, _, _ in path)
-            out = tag in _ASIDE or (tag == "header" and not inside) or ("=" in token["attrs"] and tag not in ("html", "body") and _is_marked(token["attrs"]))
+            out = tag in _ASIDE or token.start() in ended or (tag == "header" and not inside) or ("=" in token["attrs"] and tag not in ("html", "body") and _is_marked(token["attrs"]))
             path.append((tag, len(pieces), hidden or out))
     close(0)
     return pieces, spans

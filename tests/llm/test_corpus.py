@@ -231,3 +231,10 @@ def test_all_training_texts_shape_the_model(spark):
     model = scoring.train_model(train, symbol_of, counts, shares)
     moved = (model.weights["embed"] != scoring.first_weights(shares)["embed"]).any(axis=1)
     assert moved[np.unique(symbol_of[np.concatenate(texts)])].all()
+
+
+@pytest.mark.parametrize("page", [
+    "<head><title>t</title><body><p>Article", "<body><button>Article<p>", "<select><p>Article</p>", "<svg><p>Article",
+    "<head><title>t</title></head><button>Go</button><select><option>One</select><noscript><p>Turn on</p></noscript><p>Article"])
+def test_left_out_end_tags_hide_no_article(page):
+    assert pages.main_text(page) == "Article"
