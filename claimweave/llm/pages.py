@@ -33,19 +33,22 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time u var wbr".split())
 _ASIDE = set("nav footer aside form menu dialog".split())
 _MAIN = {"article", "main"}
-_MARKS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-# Words in a class, id or role that mark an element as no part of an article.
+_MARKS = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# Names in a class, id or role that mark an element as no part of an article.
 _MARKED = set("ad ads advert advertisement adverts banner sponsored sponsor promo cookie cookies consent notice notices newsletter "
               "subscribe comment comments respond replies disqus sidebar menu nav navbar navigation breadcrumb breadcrumbs share "
-              "sharing social related recommended popup modal footer complementary contentinfo search login signup".split())
-_WORD = re.compile(r"[a-z]+")
+              "sharing social related recommended popup modal footer complementary contentinfo search login signup "
+              "ad-banner ad-container ad-slot cookie-banner cookie-notice cookie-consent comment-list comment-form comments-area "
+              "site-footer page-footer main-menu main-nav main-navigation site-navigation nav-menu related-posts related-articles "
+              "share-buttons social-links social-share newsletter-signup search-form sidebar-left sidebar-right left-sidebar "
+              "right-sidebar".split())
 # What the start of an element closes when its own end tag was left out.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
 
 def _is_marked(attrs: str) -> bool:
-    return any(not _MARKED.isdisjoint(_WORD.findall("".join(found).lower())) for found in _MARKS.findall(attrs))
+    return any(not _MARKED.isdisjoint("".join(found).lower().replace("_", "-").split()) for found in _MARKS.findall(attrs))
 
 
 def _ended(tokens: list[re.Match]) -> set[int]:
@@ -62,18 +65,23 @@ def _ended(tokens: list[re.Match]) -> set[int]:
     return found
 
 
-def elements(page: str) -> tuple[list[str], list[tuple[int, int, bool]]]:
+def elements(page: str, all_articles: bool = False) -> tuple[list[str], list[tuple[int, int, bool]]]:
     """The text pieces of a page, and its elements as ``(first piece, end, is main)``.
 
     Pieces of elements that never hold article text are left out. Block
     elements and line breaks put a space between pieces. When the page has a
-    main element, only what such elements hold counts as pieces.
+    main element, only what such elements hold is article text.
+
+    A ``main`` element is never left out. An ``article`` within an element
+    that is left out (a comment, say) is so too, unless no other main element
+    has text: then its surroundings were a mere wrapper (``all_articles``).
     """
     pieces: list[str] = []
     spans: list[tuple[int, int, bool]] = []
     path: list[tuple[str, int, bool]] = []  # tag, first piece, whether its text is left out
     tokens = [*_TOKEN.finditer(page)]
     ended = _ended(tokens)
+    lost = False  # whether an article was left out
     at = 0
 
     def close(to: int) -> None:
@@ -111,8 +119,13 @@ def elements(page: str) -> tuple[list[str], list[tuple[int, int, bool]]]:
             hidden = bool(path) and path[-1][2]
             inside = any(t in _MAIN for t, _, _ in path)
             out = tag in _ASIDE or token.start() in ended or (tag == "header" and not inside) or ("=" in token["attrs"] and tag not in ("html", "body") and _is_marked(token["attrs"]))
+            if tag == "main" or (tag == "article" and all_articles):
+                hidden = out = False
+            lost |= tag == "article" and (hidden or out)
             path.append((tag, len(pieces), hidden or out))
     close(0)
+    if lost and not any(main and _plain(pieces[a:b]) for a, b, main in spans):
+        return elements(page, all_articles=True)
     return pieces, spans
 
 

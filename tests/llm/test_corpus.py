@@ -238,3 +238,12 @@ def test_all_training_texts_shape_the_model(spark):
     "<head><title>t</title></head><button>Go</button><select><option>One</select><noscript><p>Turn on</p></noscript><p>Article"])
 def test_left_out_end_tags_hide_no_article(page):
     assert pages.main_text(page) == "Article"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><p>Article</div><div class='sidebar'>x</div>", "<article class='post comments-open'>Article</article>",
+    "<div id='social-science'>Article</div>", "<div class='social'><article class='related'>Article</article></div>",
+    "<form><main>Article</main></form>",
+    "<article>Article</article><div class='comments'><article>a comment</article></div>"])
+def test_marks_drop_no_article(page):
+    assert pages.main_text(page) == "Article"
