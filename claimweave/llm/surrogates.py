@@ -42,12 +42,13 @@ SYLLABLES = {
     "cyrillic": "ба вел гор дан жук зим кар лов мир ник пол рос сам тар фед шин",
     "greek": "βα γερ δημ ζαν θεο καλ λαμ μαν νικ παπ ρου σαρ ταν φιλ χατ ψαλ",
 }
-CREDENTIALS = "password passwd pwd secret token api_key apikey access_key"
+# Ends of the names that credentials are assigned to, in any case: DB_PASSWORD, clientSecret and the like.
+CREDENTIALS = "password passwd passphrase pwd secret token api[_-]?key access[_-]?key secret[_-]?key private[_-]?key account[_-]?key"
 
 _ALL_GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "secret": rf'(?<=[=:]["\' ]{{0,2}})(?<=\b(?:{CREDENTIALS.replace(" ", "|")})["\']?\s?[=:]\s?["\']?)[A-Za-z0-9+/_-]{{8,}}',
+    "secret": rf'(?<=[=:]["\' ]{{0,2}})(?<=(?i:{CREDENTIALS.replace(" ", "|")})["\']?\s?[=:]\s?["\']?)[A-Za-z0-9+/_-]{{8,}}',
     "access_key": r"(?<![\p{L}\d])AKIA[A-Z0-9]{16}(?![\p{L}\d])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}"

@@ -247,3 +247,10 @@ def test_left_out_end_tags_hide_no_article(page):
     "<article>Article</article><div class='comments'><article>a comment</article></div>"])
 def test_marks_drop_no_article(page):
     assert pages.main_text(page) == "Article"
+
+
+@pytest.mark.parametrize("name", ["API_KEY=", "Password: ", "db_password=", "client_secret = ", "AWS_SECRET_ACCESS_KEY=", "accessToken: ", "token = "])
+def test_credentials_go_whatever_their_name_looks_like(spark, name):
+    secret = "x7Qm2fakeVALUE9z"  # made up for the test
+    row = surrogates.pseudonymize(spark.createDataFrame([(1, f"set {name}{secret} here", None)], DOC), "key").first()
+    assert secret not in row.text and row.text.startswith(f"set {name}") and row.text.endswith(" here") and row.n_replaced == 1
