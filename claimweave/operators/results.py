@@ -105,19 +105,19 @@ def aligned_records(records: DataFrame, cap: int = ITEM_CAP) -> DataFrame:
     return aligned_items(records, cap).select(*records.columns)
 
 
-def unpack_records(records: DataFrame, items: dict[str, str] | None = None) -> DataFrame:
+def unpack_records(records: DataFrame, items: dict[str, str] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per record and id position; the id list sets the length.
 
     ``items`` maps output names to packed fields; an item missing at a
     position (shorter list) is null, longer lists are cut. ``record``,
-    ``record_key`` and ``patientid`` ride along when present. Ids and items
+    ``record_key``, ``patientid`` and the columns of ``carry`` ride along when present. Ids and items
     are zipped into one array of structs cut to the id count and exploded,
     so the work per record is linear in its length. Lists already split by
     ``item_arrays`` are reused.
     """
     if items is None:
         items = {**CODE_ITEMS, "visitid": "itemvisitid", "packagingflag": "itempackagingflag"}
-    carry = [c for c in ("partition_id", "record", "record_key", "patientid") if c in records.columns]
+    carry = [c for c in ("partition_id", "record", "record_key", "patientid", *carry) if c in records.columns]
     have = set(records.columns)
 
     def array_of(field: str) -> Column:
@@ -144,32 +144,35 @@ def record_ranks(records: DataFrame) -> DataFrame:
     return records.orderBy("record").withColumn("record_key", F.monotonically_increasing_id())
 
 
-def restore_lines(spine: DataFrame, records: DataFrame, ids: Column | None = None) -> DataFrame:
-    """Every spine line with the codes of the records that list it; lines
-    nobody returned get '0'.
+def winning_items(records: DataFrame, carry: tuple[str, ...] = (), ids: Column | None = None) -> DataFrame:
+    """One row per listed line id: the codes of the record that counts for it.
 
     ``records`` are valid, aligned records (with their text). When several
     records list a line, the record whose text sorts first wins, then the
-    earliest position. Unpacked rows carry the record's rank, not its text,
+    earliest position. A code is null where the record's list ends before the
+    line's position. Unpacked rows carry the record's rank, not its text,
     so a record of n lines adds n small rows to the shuffle rather than n
-    copies of itself. Result ids outside the spine are dropped by the left
-    join from the spine, which keeps its integer id type. ``ids`` optionally
-    limits the unpacked line ids (a predicate on ``sequencenumber``).
+    copies of itself. ``carry`` adds columns of the record, and ``ids``
+    optionally limits the unpacked line ids (a predicate on ``sequencenumber``).
     """
-    codes = list(CODE_ITEMS)
+    codes = [*CODE_ITEMS, *carry]
     ranked = record_ranks(records).drop("record")
-    unpacked = unpack_records(ranked, items=dict(CODE_ITEMS)).where(F.col(LINE_ID).isNotNull())
+    unpacked = unpack_records(ranked, items=dict(CODE_ITEMS), carry=carry).where(F.col(LINE_ID).isNotNull())
     if ids is not None:
         unpacked = unpacked.where(ids)
-    best = (
-        unpacked.groupBy(LINE_ID)
-        .agg(F.min_by(F.struct(*codes), F.struct("record_key", "position")).alias("_c"))
-        .select(LINE_ID, *[F.col(f"_c.{c}").alias(c) for c in codes])
-    )
-    joined = spine.join(best, LINE_ID, "left")
-    return joined.select(
-        LINE_ID, *[F.coalesce(F.col(c), F.lit(UNRETURNED)).alias(c) for c in codes]
-    )
+    best = unpacked.groupBy(LINE_ID).agg(F.min_by(F.struct(*codes), F.struct("record_key", "position")).alias("_c"))
+    return best.select(LINE_ID, *[F.col(f"_c.{c}").alias(c) for c in codes])
+
+
+def restore_lines(spine: DataFrame, records: DataFrame, ids: Column | None = None) -> DataFrame:
+    """Every spine line with the codes of the record that counts for it (see
+    ``winning_items``); lines nobody returned get '0'.
+
+    Result ids outside the spine are dropped by the left join from the spine,
+    which keeps its integer id type.
+    """
+    joined = spine.join(winning_items(records, ids=ids), LINE_ID, "left")
+    return joined.select(LINE_ID, *[F.coalesce(F.col(c), F.lit(UNRETURNED)).alias(c) for c in CODE_ITEMS])
 
 
 def check_no_nulls(df: DataFrame, strict: bool = True) -> DataFrame:

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimweave import session
 from claimweave.operators import results as R
 from claimweave.operators.current import line_spine
 from claimweave.operators.describe import CODE_COLUMNS, describe_codes
 from claimweave.operators.external import program_logs, program_output, run_external
+from claimweave.operators.layout import arrange_claims
 from claimweave.plans import sql
+from claimweave.plans.claims import prepared_claims
 from claimweave.plans.common import current
 from claimweave.plans.native import classified_lines
-from claimweave.schemas import CLAIM_KEY, CLAIM_LAYOUT, LINE_ID, LINE_RESULT, RESULT_RECORD_FIELDS
+from claimweave.schemas import CLAIM_KEY, CLAIM_LAYOUT, LINE_ID, LINE_RESULT, RESULT_RECORD, RESULT_RECORD_FIELDS
 from claimweave.sources.records import decode_records, encode_records, parse_records
 from claimweave.sources.sinks import write_results
 from claimweave.sources.tables import ClaimTables
@@ -143,20 +146,14 @@ def classifier_run_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unclassified_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Claims with current lines that no valid, aligned record lists."""
+    """Claims with current lines that the classifier gave no group: no valid,
+    aligned record lists them, or the record's item list ends before them."""
     valid, _ = valid_records(spark, root)
-    listed = (
-        R.unpack_records(R.aligned_items(valid), items={})
-        .where(F.col(LINE_ID).isNotNull())
-        .select(LINE_ID)
-        .distinct()
-        .withColumn("_listed", F.lit(True))
-    )
-    cur = current(spark, root, CLAIM_KEY)
-    flagged = cur.join(listed, LINE_ID, "left")
+    classified = R.winning_items(R.aligned_items(valid)).where("finalgroup is not null").select(LINE_ID, F.lit(True).alias("_classified"))
+    flagged = current(spark, root, CLAIM_KEY).join(classified, LINE_ID, "left")
     per_claim = flagged.groupBy(*CLAIM_KEY).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("_listed").isNull()).alias("unclassified"),
+        F.count_if(F.col("_classified").isNull()).alias("unclassified"),
     )
     return per_claim.where(F.col("unclassified") > 0)
 
@@ -174,11 +171,9 @@ def native_external_agreement(spark: SparkSession, root: str) -> DataFrame:
     return per_cat.withColumn("agreement", F.col("same_group") / F.col("lines"))
 
 
-def encoded_claims(spark: SparkSession, root: str) -> DataFrame:
-    """Prepared claims as text records in layout order."""
-    from claimweave.plans.claims import prepared_claims
-
-    return encode_records(prepared_claims(spark, root), [f.name for f in CLAIM_LAYOUT.fields])
+def encoded_claims(spark: SparkSession, root: str, layout: T.StructType = CLAIM_LAYOUT) -> DataFrame:
+    """Prepared claims as text records in the order of ``layout``."""
+    return encode_records(arrange_claims(prepared_claims(spark, root), layout))
 
 
 def run_partition_program(
@@ -188,6 +183,8 @@ def run_partition_program(
     options: dict[str, str] | None = None,
     scratch_root: str | None = None,
     partitions: int | None = None,
+    claim_layout: T.StructType = CLAIM_LAYOUT,
+    keep_files: bool = False,
 ) -> DataFrame:
     """Encode prepared claims and run ``command`` once per partition.
 
@@ -195,11 +192,23 @@ def run_partition_program(
     record never splits). Returns the run's ``(partition_id, kind, value)``
     rows: output records and log lines.
     """
-    records = encoded_claims(spark, root)
+    records = encoded_claims(spark, root, claim_layout)
     if partitions:
         records = records.repartition(partitions)
     scratch = scratch_root or session.fresh_path(spark, "program")
-    return run_external(records, command, scratch, options=options)
+    return run_external(records, command, scratch, options=options, keep_files=keep_files)
+
+
+def decoded_answers(run: DataFrame, result_layout: T.StructType, out_dir: str) -> DataFrame:
+    """The valid records of a saved program run, typed by ``result_layout``.
+
+    The run's log lines are saved to ``out_dir/logs`` and its malformed
+    records to ``out_dir/quarantine``.
+    """
+    program_logs(run).write.mode("overwrite").parquet(f"{out_dir}/logs")
+    valid, quarantine = decode_records(program_output(run), [(f.name, f.dataType) for f in result_layout.fields])
+    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return valid
 
 
 def classify_claims_external(
@@ -210,25 +219,29 @@ def classify_claims_external(
     out_dir: str | None = None,
     scratch_root: str | None = None,
     partitions: int | None = None,
+    claim_layout: T.StructType = CLAIM_LAYOUT,
+    result_layout: T.StructType = RESULT_RECORD,
+    labels: bool = True,
+    keep_files: bool = False,
 ) -> DataFrame:
     """Prepare claims, run the external program on each partition, decode,
     unpack, restore, label and save claim-level and line-level tables.
 
-    The program's output is written once to ``out_dir/run`` and every later
-    step reads that table, so the program never runs twice for one job and
-    a lost executor does not re-run it after the write. Returns the saved
-    line table.
+    ``claim_layout`` and ``result_layout`` are the records the program reads
+    and writes; results need the line ids and the packed item lists under
+    their usual names. The program's output is written once to ``out_dir/run``
+    and every later step reads that table, so the program never runs twice for
+    one job and a lost executor does not re-run it after the write. Without
+    ``labels`` the line table holds codes only; ``keep_files`` leaves the
+    program's files in the scratch folder. Returns the saved line table.
     """
     out_dir = out_dir or session.fresh_path(spark, "external")
     t = ClaimTables(spark, root)
-    run = run_partition_program(spark, root, command, options, scratch_root, partitions)
+    run = run_partition_program(spark, root, command, options, scratch_root, partitions, claim_layout, keep_files)
     run.write.mode("overwrite").parquet(f"{out_dir}/run")
-    saved = spark.read.parquet(f"{out_dir}/run")
-    program_logs(saved).write.mode("overwrite").parquet(f"{out_dir}/logs")
-    valid, quarantine = decode_records(program_output(saved))
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    valid = decoded_answers(spark.read.parquet(f"{out_dir}/run"), result_layout, out_dir)
     restored = R.restore_lines(line_spine(t.claim_lines()), R.aligned_items(valid))
-    lines = describe_codes(restored, t.lookups()).select(*LINE_RESULT.fieldNames())
+    lines = describe_codes(restored, t.lookups()).select(*LINE_RESULT.fieldNames()) if labels else restored
     saved = write_results(valid.drop("record"), _no_null_rows(lines), out_dir)
     return saved["lines"]
 
@@ -320,12 +333,11 @@ SELECT p.partition_id, p.records, p.malformed, p.v - coalesce(f.k, 0) AS repeate
        coalesce(f.misaligned, 0) AS misaligned
 FROM per_part p LEFT JOIN firsts f ON f.partition_id = p.partition_id"""
 
-UNCLASSIFIED_LINES_SQL = _DECODED + "," + sql.CURRENT + """,
-listed AS (SELECT DISTINCT sequencenumber FROM unpacked WHERE aligned AND sequencenumber IS NOT NULL)
-SELECT c.member_id, c.claimid, count(*) AS lines, count(*) FILTER (WHERE l.sequencenumber IS NULL) AS unclassified
-FROM cur c LEFT JOIN listed l ON l.sequencenumber = c.sequencenumber
+UNCLASSIFIED_LINES_SQL = _DECODED + "," + sql.CURRENT + """
+SELECT c.member_id, c.claimid, count(*) AS lines, count(*) FILTER (WHERE b.b.g IS NULL) AS unclassified
+FROM cur c LEFT JOIN best b ON b.sequencenumber = c.sequencenumber
 GROUP BY c.member_id, c.claimid
-HAVING count(*) FILTER (WHERE l.sequencenumber IS NULL) > 0"""
+HAVING count(*) FILTER (WHERE b.b.g IS NULL) > 0"""
 
 NATIVE_EXTERNAL_AGREEMENT_SQL = _DECODED + "," + sql.NATIVE + """
 SELECT r.finalgroupcategory, count(*) AS lines, count(*) FILTER (WHERE r.finalgroup = n.finalgroup) AS same_group,

@@ -22,9 +22,14 @@ def classify_claims(
     out_dir: str | None = None,
     scratch_root: str | None = None,
     partitions: int | None = None,
+    **program: object,
 ) -> DataFrame:
     """Classify every line of the folder's claims and save the results.
 
+    ``root`` is a folder, or a dictionary of DataFrames by table name.
+    ``program`` passes on further settings of an external run: its record
+    layouts, labels and kept files.
+
     Without ``command`` the rule-table classifier runs; with it, the
     external program runs once per partition of encoded claims (see
     ``external.classify_claims_external``). Returns the saved line table.
@@ -32,5 +37,5 @@ def classify_claims(
     if command is None:
         return native.classify_claims_native(spark, root, out_dir=out_dir)
     return external.classify_claims_external(
-        spark, root, command, options=options, out_dir=out_dir, scratch_root=scratch_root, partitions=partitions
+        spark, root, command, options=options, out_dir=out_dir, scratch_root=scratch_root, partitions=partitions, **program
     )

@@ -186,12 +186,21 @@ CLAIM_LAYOUT_FIELDS = [
     ("itemplaceofservice", S, 2, 999),
 ]
 
-CLAIM_LAYOUT = T.StructType(
-    [
-        T.StructField(n, t, True, {"width": w, "repeats": r})
-        for n, t, w, r in CLAIM_LAYOUT_FIELDS
-    ]
-)
+
+
+def record_layout(fields: list[tuple]) -> T.StructType:
+    """A record layout from rows ``(name, type, width, repeats)`` in record order.
+
+    A fifth value names the prepared claim field that fills the layout's
+    field, where their names differ (see ``operators.layout.arrange_claims``).
+    """
+    return T.StructType([
+        T.StructField(n, t, True, {"width": w, "repeats": r, **({"source": source[0]} if source else {})})
+        for n, t, w, r, *source in fields
+    ])
+
+
+CLAIM_LAYOUT = record_layout(CLAIM_LAYOUT_FIELDS)
 
 # The 130 result fields a classifier appends to the 56 echoed input fields,
 # in record order (names as in the classifier's output layout, with the

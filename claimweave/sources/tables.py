@@ -3,6 +3,9 @@
 Every table lives as ``<root>/<name>.parquet``. Reads always pass the
 declared schema so that column pruning and filter pushdown reach the scan
 and a drifted file cannot change a type.
+
+Wherever a job takes the folder of its tables, it also takes a dictionary of
+DataFrames by table name.
 """
 
 from __future__ import annotations
@@ -19,8 +22,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one named table under ``root`` with its declared schema."""
+Source = str | dict[str, DataFrame]
+
+
+def read_table(spark: SparkSession, root: Source, name: str) -> DataFrame:
+    """One named table of ``root`` with its declared schema.
+
+    Columns of a given DataFrame may stand in any order; further ones are
+    ignored, missing ones are null, and types that don't fit fail.
+    """
+    if isinstance(root, dict):
+        schema = schemas.TABLE_SCHEMAS[name]
+        return root[name].to(with_further_slots(schema, root[name].columns) if name == "claim_lines" else schema)
     schema, path = schemas.TABLE_SCHEMAS[name], table_path(root, name)
     if name == "claim_lines":
         schema = with_further_slots(schema, spark.read.parquet(path).columns)
@@ -37,7 +50,7 @@ def with_further_slots(schema: T.StructType, columns: list[str]) -> T.StructType
 class ClaimTables:
     """The tables of one data folder, read lazily on demand."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: Source):
         self.spark = spark
         self.root = root
 
