@@ -2,8 +2,7 @@
 
 Claims go out as one headerless comma-separated record per claim, in
 layout order; results come back the same way. Both directions are column
-expressions (``concat_ws``, ``split``, ``regexp_*``), so encoding and
-decoding run inside code generation with no Python per row.
+expressions (``concat_ws``, ``from_csv``), with no Python per row.
 
 A field may be double-quoted, and then hold commas; a doubled quote inside
 stands for one quote. An empty field is null.
@@ -15,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimweave.schemas import RESULT_RECORD_FIELDS
+from claimweave.schemas import RESULT_RECORD_FIELDS, ddl
 
 # Possessive groups match in a loop; plain ones would recurse once per repetition and exhaust the stack on long fields.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-# A comma outside quotes: an even number of quotes follows it.
-_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+_MALFORMED = "_malformed"
 
 
 def record_pattern(n_fields: int) -> str:
@@ -28,24 +26,22 @@ def record_pattern(n_fields: int) -> str:
     return rf"^{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}$"
 
 
-def split_record(record: Column) -> Column:
-    """Raw fields of a well-formed record, quotes still on."""
-    return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(
-        F.split(record, _SEPARATOR, -1)
-    )
-
-
-def unquote(field: Column) -> Column:
-    """Field text: quotes removed and doubled quotes undone; '' is null."""
-    inner = field.substr(F.lit(2), F.length(field) - F.lit(2))
-    return (
-        F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"'))
-        .when(field == F.lit(""), F.lit(None).cast("string"))
-        .otherwise(field)
+def _judged_records(raw: DataFrame, fields: list[tuple[str, T.DataType]], value: str) -> DataFrame:
+    """``raw`` with ``valid``, ``problem`` and the struct ``_fields``, null for an invalid record."""
+    rec = F.col(value)
+    schema = T.StructType([*[T.StructField(n, t) for n, t in fields], T.StructField(_MALFORMED, T.StringType())])
+    parsed = F.from_csv(rec, ddl(schema), {"escape": '"', "dateFormat": "yyyy-MM-dd", "columnNameOfCorruptRecord": _MALFORMED})
+    problem = (
+        F.when(rec.isNull(), F.lit("null record"))
+        .when(~rec.rlike(record_pattern(len(fields))), F.lit(f"not {len(fields)} well-formed fields"))
+        .when(F.col(f"_fields.{_MALFORMED}").isNotNull(), F.lit("a value that is not of its field's type"))
     )
-
-
-_INTEGER = r"^[+-]?[0-9]+$"
+    # Both are outputs of one-row generators: filters on them cannot be pushed
+    # beneath, so no record is parsed again for each predicate that uses a field.
+    once = raw.select("*", F.inline(F.array(F.struct(parsed.alias("_fields")))))
+    judged = once.select("*", F.inline(F.array(F.struct(problem.alias("problem")))))
+    fine = F.col("problem").isNull()
+    return judged.select(*raw.columns, fine.alias("valid"), "problem", F.when(fine, F.col("_fields")).alias("_fields"))
 
 
 def parse_records(
@@ -55,50 +51,10 @@ def parse_records(
 
     A record is valid when it has exactly ``len(fields)`` well-formed fields
     and every typed field is empty or readable as its type (integers as
-    integer text in range). Other columns
-    of ``raw`` are kept. The record is split once and the field
-    expressions share the split.
+    integer text in range). Other columns of ``raw`` are kept.
     """
-    keep = [c for c in raw.columns]
-    rec = F.col(value)
-    # The split is the output of a one-row generator: filters on the parsed
-    # fields cannot be pushed beneath it, so the optimizer never copies the
-    # split into each predicate that uses a field.
-    once = F.struct(split_record(rec).alias("_parts"), rec.rlike(record_pattern(len(fields))).alias("_shape_ok"))
-    split = raw.select(*keep, F.inline(F.array(once)))
-    texts = split.select(
-        *keep,
-        "_shape_ok",
-        *[unquote(F.get(F.col("_parts"), i)).alias(name) for i, (name, _) in enumerate(fields)],
-    )
-    typed = {}
-    checks = []
-    for name, dtype in fields:
-        t = F.col(name)
-        if isinstance(dtype, T.StringType):
-            typed[name] = t
-        elif isinstance(dtype, (T.IntegerType, T.LongType)):
-            v = t.try_cast(dtype)
-            typed[name] = v
-            checks.append(t.isNull() | (t.rlike(_INTEGER) & v.isNotNull()))
-        else:
-            v = t.try_cast(dtype)
-            typed[name] = v
-            checks.append(t.isNull() | v.isNotNull())
-    typed_ok = F.lit(True)
-    for c in checks:
-        typed_ok = typed_ok & c
-    problem = (
-        F.when(rec.isNull(), F.lit("null record"))
-        .when(~F.col("_shape_ok"), F.lit(f"not {len(fields)} well-formed fields"))
-        .when(~typed_ok, F.lit("non-integer value in an integer field"))
-    )
-    return texts.select(
-        *keep,
-        problem.isNull().alias("valid"),
-        problem.alias("problem"),
-        *[F.when(problem.isNull(), typed[n]).alias(n) for n, _ in fields],
-    )
+    judged = _judged_records(raw, fields, value)
+    return judged.select(*raw.columns, "valid", "problem", *[F.col(f"_fields.{n}").alias(n) for n, _ in fields])
 
 
 def decode_records(
@@ -111,16 +67,15 @@ def decode_records(
     so a record repeated in a third of all rows never gathers in one task.
     The quarantine keeps every malformed row with its partition and reason.
     """
-    parsed = parse_records(raw, fields)
-    names = [n for n, _ in fields]
+    parsed = _judged_records(raw, fields, "record")
     valid = (
         parsed.where("valid")
         .groupBy("record")
         .agg(
             F.min("partition_id").alias("partition_id"),
-            F.any_value(F.struct(*names)).alias("_f"),
+            F.any_value("_fields").alias("_f"),
         )
-        .select("partition_id", "record", *[F.col(f"_f.{n}").alias(n) for n in names])
+        .select("partition_id", "record", *[F.col(f"_f.{n}").alias(n) for n, _ in fields])
     )
     quarantine = parsed.where(~F.col("valid")).select("partition_id", "record", "problem")
     return valid, quarantine
