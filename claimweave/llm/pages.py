@@ -28,7 +28,7 @@ _RAW = "script style textarea title"  # hold text only, to the end of the page i
 _HIDDEN = set("noscript template svg iframe select button object".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + _RAW.replace(" ", "|") + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attrs>(?>=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.I | re.S)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time u var wbr".split())
 _ASIDE = set("nav footer aside form menu dialog".split())
@@ -65,7 +65,7 @@ def _ended(tokens: list[re.Match]) -> set[int]:
     return found
 
 
-def elements(page: str, all_articles: bool = False) -> tuple[list[str], list[tuple[int, int, bool]]]:
+def elements(page: str, all_articles: bool = False, wrapped: bool = False) -> tuple[list[str], list[tuple[int, int, bool]]]:
     """The text pieces of a page, and its elements as ``(first piece, end, is main)``.
 
     Pieces of elements that never hold article text are left out. Block
@@ -75,6 +75,9 @@ def elements(page: str, all_articles: bool = False) -> tuple[list[str], list[tup
     A ``main`` element is never left out. An ``article`` within an element
     that is left out (a comment, say) is so too, unless no other main element
     has text: then its surroundings were a mere wrapper (``all_articles``).
+    Likewise, when a page without a main element has no text but in elements
+    left out for their class, id or role, the outermost of these count as
+    wrappers (``wrapped``).
     """
     pieces: list[str] = []
     spans: list[tuple[int, int, bool]] = []
@@ -82,6 +85,8 @@ def elements(page: str, all_articles: bool = False) -> tuple[list[str], list[tup
     tokens = [*_TOKEN.finditer(page)]
     ended = _ended(tokens)
     lost = False  # whether an article was left out
+    marks = mains = 0  # elements left out by their marks, and main elements
+    spared = None  # depth of the wrapper that is kept despite its marks
     at = 0
 
     def close(to: int) -> None:
@@ -118,7 +123,14 @@ def elements(page: str, all_articles: bool = False) -> tuple[list[str], list[tup
                         break
             hidden = bool(path) and path[-1][2]
             inside = any(t in _MAIN for t, _, _ in path)
-            out = tag in _ASIDE or token.start() in ended or (tag == "header" and not inside) or ("=" in token["attrs"] and tag not in ("html", "body") and _is_marked(token["attrs"]))
+            out = tag in _ASIDE or token.start() in ended or (tag == "header" and not inside)
+            if not out and not hidden and "=" in token["attrs"] and tag not in ("html", "body") and _is_marked(token["attrs"]):
+                marks += 1
+                if wrapped and (spared is None or spared >= len(path)):
+                    spared = len(path)
+                else:
+                    out = True
+            mains += tag in _MAIN
             if tag == "main" or (tag == "article" and all_articles):
                 hidden = out = False
             lost |= tag == "article" and (hidden or out)
@@ -126,6 +138,8 @@ def elements(page: str, all_articles: bool = False) -> tuple[list[str], list[tup
     close(0)
     if lost and not any(main and _plain(pieces[a:b]) for a, b, main in spans):
         return elements(page, all_articles=True)
+    if marks and not mains and not wrapped and not _plain(pieces):
+        return elements(page, wrapped=True)
     return pieces, spans
 
 
@@ -193,8 +207,8 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> D
                              for h, t in zip(htmls, templates)], dtype=object)
 
     columns = [c for c in pages.columns if c != "main_text"]
-    joined = pages.select(*columns, host.alias("_host")).join(sites.withColumnRenamed("host", "_host"), "_host", "left")
-    return joined.select(*columns, of(F.col(html_col), F.col("templates")).alias("main_text"))
+    joined = pages.select(F.struct(*columns).alias("row"), host.alias("host")).join(sites, "host", "left")
+    return joined.select(*[F.col("row")[c].alias(c) for c in columns], of(F.col("row")[html_col], F.col("templates")).alias("main_text"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

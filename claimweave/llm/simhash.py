@@ -162,6 +162,13 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the document of smallest ``doc_id`` of each near-duplicate group."""
-    found = near_duplicates(docs)
-    return docs.join(found.where("id = component").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    """``docs`` with only the document of smallest ``doc_id`` of each near-duplicate group.
+
+    Rows that repeat that id are reduced to one. Documents without an id can't
+    be told apart, so all of them stay.
+    """
+    found = near_duplicates(docs.where("doc_id is not null"))
+    ids = saved(found.where("id = component").groupBy(F.col("id").alias("doc_id")).agg(F.count("*").alias("rows")), "kept-ids")
+    once = docs.join(ids.where("rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(ids.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])  # shuffles these rows only
+    return once.unionByName(repeated).unionByName(docs.where("doc_id is null"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from claimweave.llm.common import read, saved
 
-MAX_DRAWS = 32
+DRAWS_PER_LENGTH = 8  # after so many clashes a format is taken to be full, and surrogates grow by a digit
 
 # Common given names by script and gender; a name is replaced by another of its own list.
 GIVEN_NAMES = {
@@ -51,7 +51,7 @@ _PATTERNS = {
     "secret": rf'(?<=[=:]["\' ]{{0,2}})(?<=(?i:{CREDENTIALS.replace(" ", "|")})["\']?\s?[=:]\s?["\']?)[A-Za-z0-9+/_-]{{8,}}',
     "access_key": r"(?<![\p{L}\d])AKIA[A-Z0-9]{16}(?![\p{L}\d])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}"
+    "phone": r"(?<![\p{L}\d])(?:\+(?=(?:[ .()-]{0,2}\d){7})\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}"
              r"|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "given": rf"(?=\p{{Lu}})(?:{_ALL_GIVEN})(?!\p{{L}})",
@@ -129,14 +129,15 @@ def _given_name(entity: Column, key: str) -> Column:
 
 
 def _surrogate(kind: Column, entity: Column, draw: Column, key: str) -> Column:
-    """The surrogate of an entity at a given draw."""
+    """The surrogate of an entity at a given draw; it is longer than the entity after many of them."""
     stream = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, draw.cast("string"), entity), 256)
     octets = [(F.conv(stream.substr(1 + 2 * i, 2), 16, 10).cast("int") % 223 + 1).cast("string") for i in range(4)]
     country = F.regexp_extract(entity, r"^(\+\d|\d|)", 1)
     host = F.regexp_extract(entity, r"^(.*)(\.[^.]+)$", 1)
     top = F.regexp_extract(entity, r"^(.*)(\.[^.]+)$", 2)
     longer = F.when(draw > 3, F.translate(stream.substr(40, 8), "0123456789", "ghijklmnop")).otherwise("")
-    return (
+    more = F.translate(stream.substr(F.lit(1), F.floor(draw / DRAWS_PER_LENGTH).cast("int")), "abcdef", "135792")
+    found = (
         F.when(kind == "email", F.concat(longer, _filled(host, stream, "abcdefghiklmnoprs"), top))
         .when(kind == "ip", F.concat_ws(".", *octets))
         .when(kind.isin("phone", "card"),
@@ -146,6 +147,7 @@ def _surrogate(kind: Column, entity: Column, draw: Column, key: str) -> Column:
         .when(kind == "family", F.concat(_family_name(entity, stream), F.when(draw > 3, longer).otherwise("")))
         .otherwise(_filled(entity, stream, "abcdefabcdefabcd"))
     )
+    return F.when(kind.isin("phone", "card", "access_key", "secret"), F.concat(found, more)).otherwise(found)
 
 
 def _written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
@@ -158,7 +160,7 @@ def _written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
         return F.struct((state["at"] + digit.cast("int")).alias("at"),
                         F.concat(state["out"], F.when(digit, plain.substr(state["at"], F.lit(1))).otherwise(char)).alias("out"))
 
-    return (F.when(kind.isin("phone", "card"), F.aggregate(F.split(mention, ""), start, step, lambda s: s["out"]))
+    return (F.when(kind.isin("phone", "card"), F.aggregate(F.split(mention, ""), start, step, lambda s: F.concat(s["out"], plain.substr(s["at"], F.length(plain)))))
             .when(kind == "family", F.initcap(surrogate)).otherwise(surrogate))
 
 
@@ -167,12 +169,12 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
     A surrogate that two entities drew stays with the one that sorts first;
     the others draw again, as do entities whose surrogate is an entity of the
-    corpus. Given names trade places within their lists, which never clashes.
+    corpus. When a format has no free values left, surrogates grow. Given names trade places within their lists, which never clashes.
     """
     drawn = saved(entities.withColumn("draw", F.lit(0)).withColumn(
         "surrogate", _surrogate(F.col("kind"), F.col("entity"), F.lit(0), key)), "surrogates")
     real = entities.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
-    for _ in range(MAX_DRAWS):
+    while True:
         first = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("owner"))
         judged = drawn.join(first, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left").withColumn(
             "again", (F.col("kind") != "given") & ((F.col("entity") != F.col("owner")) | F.col("real").isNotNull()))
@@ -182,7 +184,6 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         drawn = saved(judged.withColumn("draw", draw).select("kind", "entity", "draw", F.when(
             F.col("again"), _surrogate(F.col("kind"), F.col("entity"), F.col("draw"), key)
         ).otherwise(F.col("surrogate")).alias("surrogate")), "surrogates")
-    raise RuntimeError(f"entities still share surrogates after {MAX_DRAWS} draws; their format has too few values")
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -192,24 +193,27 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     of that name is replaced too). Texts without such data, empty and null
     texts stay as they are. Rows are kept one for one, repeated ones too.
     """
-    text, columns = F.col(text_col), [c for c in docs.columns if c != "n_replaced"]
+    columns = [c for c in docs.columns if c != "n_replaced"]
+    text, rest = F.col("text"), [c for c in columns if c != text_col]
+    # The table's other columns travel as one, so that none can clash with those made here.
+    rows = docs.select(F.struct(F.lit(0), *rest).alias("row"), F.col(text_col).alias("text"))
+    whole = lambda new: [new.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns]
     holds = F.coalesce((text.rlike(_SIGN) | text.rlike(_NAME)) & text.rlike(_ENTITY), F.lit(False))
-    held = docs.select(*columns).where(holds)
+    held = rows.where(holds)
     mentions = saved(
-        held.select(F.xxhash64(text).alias("_text"), F.explode(F.regexp_extract_all(text, F.lit(_ENTITY), 0)).alias("mention"))
+        held.select(F.xxhash64(text).alias("hash"), F.explode(F.regexp_extract_all(text, F.lit(_ENTITY), 0)).alias("mention"))
         .distinct().withColumn("kind", _kind(F.col("mention")))
         .withColumn("entity", _entity(F.col("kind"), F.col("mention"))), "mentions")
     table = surrogate_table(mentions.select("kind", "entity").distinct(), key)
     # A map for each distinct text: its size is bounded by the text's.
-    maps = mentions.join(table, ["kind", "entity"]).groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct(
-        "mention", _written_like(F.col("kind"), F.col("mention"), F.col("surrogate"))))).alias("_map"))
+    maps = mentions.join(table, ["kind", "entity"]).groupBy("hash").agg(F.map_from_entries(F.collect_list(F.struct(
+        "mention", _written_like(F.col("kind"), F.col("mention"), F.col("surrogate"))))).alias("map"))
     between = F.split(text, _ENTITY, -1)
     found = F.regexp_extract_all(text, F.lit(_ENTITY), 0)
     rebuilt = F.array_join(F.transform(F.arrays_zip(between.alias("b"), found.alias("f")), lambda p: F.concat(
-        p["b"], F.coalesce(F.element_at(F.col("_map"), F.coalesce(p["f"], F.lit(""))), F.lit("")))), "")
-    changed = held.withColumn("_text", F.xxhash64(text)).join(maps, "_text").select(
-        *[rebuilt.alias(c) if c == text_col else F.col(c) for c in columns], F.size(found).alias("n_replaced"))
-    return changed.unionByName(docs.select(*columns, F.lit(0).alias("n_replaced")).where(~holds))
+        p["b"], F.coalesce(F.element_at(F.col("map"), F.coalesce(p["f"], F.lit(""))), F.lit("")))), "")
+    changed = held.withColumn("hash", F.xxhash64(text)).join(maps, "hash").select(*whole(rebuilt), F.size(found).alias("n_replaced"))
+    return changed.unionByName(rows.where(~holds).select(*whole(text), F.lit(0).alias("n_replaced")))
 
 
 def document_surrogates(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
@@ -219,5 +223,7 @@ def document_surrogates(spark: SparkSession, root: str, key: str = "corpus") ->
 
 def with_surrogates(docs: DataFrame, key: str = "corpus") -> DataFrame:
     """``docs`` with surrogates for personal data, ``n_chars`` counting the new text."""
-    changed = pseudonymize(docs, key).withColumn("n_chars", F.length("text").cast("long"))
-    return changed.select(*docs.columns)
+    others = F.struct(F.lit(0), *[c for c in docs.columns if c != "text"]).alias("others")
+    changed = pseudonymize(docs.select(others, "text"), key)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return changed.select(*[(new[c] if c in new else F.col("others")[c]).alias(c) for c in docs.columns])

@@ -168,4 +168,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that count as toxic."""
-    return score(docs, train(docs, labels)).where(~F.col("severity.toxic")).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # keeps an own column "severity"
+    return score(rows, train(docs, labels)).where(~F.col("severity.toxic")).select("row.*")

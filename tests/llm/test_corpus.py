@@ -254,3 +254,45 @@ def test_credentials_go_whatever_their_name_looks_like(spark, name):
     secret = "x7Qm2fakeVALUE9z"  # made up for the test
     row = surrogates.pseudonymize(spark.createDataFrame([(1, f"set {name}{secret} here", None)], DOC), "key").first()
     assert secret not in row.text and row.text.startswith(f"set {name}") and row.text.endswith(" here") and row.n_replaced == 1
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p data-x=it's>Article don't stop</p>", "Article don't stop"),
+    ('<p>One<img alt="27" monitor"> two</p>', "One two"),
+    ('<p title="a > b">x</p><p class = "y">z', "x z"),
+    ("<div class='search'><p>Found</p><div class='ad'>Buy</div></div><div class=menu>Home</div>", "Found Home"),
+    ("<div class=ad>Buy</div><article></article>", ""),
+    ("<a b='c" * 3000, None),
+])
+def test_odd_markup(page, text):
+    found = pages.main_text(page)
+    assert text is None or found == text
+
+
+def test_page_columns_do_not_clash(spark):
+    rows = spark.createDataFrame([("<p>Text", "http://a.b/", 7, 8)], "html string, url string, templates int, host int")
+    assert [tuple(r) for r in pages.extract(rows).collect()] == [("<p>Text", "http://a.b/", 7, 8, "Text")]
+    assert pages.extract(rows.limit(0)).count() == 0
+
+
+def test_full_formats_get_longer_surrogates(spark):
+    """All thousand numbers of one format occur, so none is free to stand for another."""
+    numbers = [f"+1 555 {n:03d}" for n in range(1000)]
+    entities = spark.createDataFrame([("phone", "+1555" + n[-3:]) for n in numbers], "kind string, entity string")
+    table = surrogates.surrogate_table(entities, "key").collect()
+    assert len({r.surrogate for r in table}) == 1000 and not {r.surrogate for r in table} & {r.entity for r in table}
+    docs = spark.createDataFrame([(1, "score +1000 to +1999, call +1 555 0100 22", 3, 4)], "doc_id long, text string, map int, hash int")
+    row = surrogates.pseudonymize(docs, "key").first()
+    assert row.text.startswith("score +1000 to +1999, call +1") and row.n_replaced == 1 and row["map"] == 3 and row["hash"] == 4
+
+
+def test_stages_keep_columns_and_rows_without_id(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", 5, "s"), (1, "a b c d e f", 5, "s"), (2, "a b c d e f", 6, "s"), (None, "a b c d e f", 7, "s"), (None, None, 8, "s")],
+                                 "doc_id long, text string, n_replaced int, severity string")
+    kept = simhash.keep_one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_replaced) for r in kept) == [(0, 7), (0, 8), (1, 5)]
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    for found in (surrogates.with_surrogates(docs), toxicity.drop_toxic(docs, labels)):
+        assert found.columns == docs.columns and sorted(r.n_replaced for r in found.collect()) == [5, 5, 6, 7, 8]
+        assert {r.severity for r in found.collect()} == {"s"}
+    assert surrogates.pseudonymize(docs.limit(0), "key").count() == 0
