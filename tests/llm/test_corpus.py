@@ -210,6 +210,28 @@ def test_scores_count_all_training_words_and_learn_from_context(spark):
     assert scoring.score(spark.createDataFrame([], "doc_id long, text string"), spec).count() == 0
 
 
+def test_looked_up_words_encode_like_whole_texts():
+    spec = bpe.read_vocabulary()
+    vocabulary, encoder = bpe.Vocabulary(spec), scoring.Encoder(spec)
+    texts = ["", " ", "a", " a", "a ", "It's  two spaces", "line\nbreak and\n\nmore ", "x" * 300, "end<|endoftext|> here", "Größe 今日 🙂 12.5%", "\u00a0 b",
+             "tab\t c", "It's a"]
+    for _ in range(2):  # the second time from memory
+        assert [",".join(map(str, np.frombuffer(i, np.int32))) for i in encoder.encode(texts)] == vocabulary.encode_all(texts)
+
+
+def test_succession_probabilities_sum_to_one(spark, monkeypatch):
+    rng, end = np.random.default_rng(3), 30
+    texts = [np.append(rng.integers(0, 30, n) // rng.integers(1, 9, n), end).astype(np.int32) for n in rng.integers(0, 60, 80)]
+    train = spark.createDataFrame([(t.tobytes(),) for t in texts], "ids binary")
+    prior = rng.dirichlet(np.ones(end + 1))
+    for room in (scoring.SUCCESSIONS, 150):  # also when the table holds only some successions
+        monkeypatch.setattr(scoring, "SUCCESSIONS", room)
+        followers = scoring.count_followers(train, end)
+        for before in ([], [3], [1, 2], [0, 0, 0], [29, 29]):
+            found = [followers.sharpen(prior[[*before, i]], np.array([*before, i]), end)[-1] for i in range(end + 1)]
+            assert min(found) > 0 and sum(found) == pytest.approx(1, abs=1e-5)
+
+
 def test_every_subword_counts_in_a_score(spark):
     rows = [(i, "plain words of a small corpus") for i in range(20)]  # then held-out texts with made-up words
     rows += [(23, "plain blorptastic"), (27, "plain blorptasticzwq"), (38, "a" * 50), (39, "a" * 5000)]
