@@ -12,10 +12,10 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimweave.schemas import LINE_ID
+from claimweave.schemas import CLAIM_KEY, LINE_ID
 
 
 def current_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -31,6 +31,31 @@ def current_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFra
     return latest.select(LINE_ID, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
+def current_lines_by_member(lines: DataFrame, columns: list[str], claims: DataFrame | None = None) -> DataFrame:
+    """The current lines (of ``claims``, by default of all), with all lines of a member in one partition.
+
+    Jobs that fold wide lines into claims start from here: folds by claim and
+    joins by member need no further shuffle, so the wide columns travel once.
+
+    A later version may have moved a line to another claim. Line ids, claim
+    keys and load times alone show which claims a line has left. Each of them
+    gets a marker that replaces the line's versions there.
+    """
+    cols = [c for c in columns if c not in (LINE_ID, *CLAIM_KEY)]
+    order = F.struct("loaded_at", "_left")
+    held = lines.select(LINE_ID, *CLAIM_KEY, "loaded_at").repartition(LINE_ID)
+    held = held.groupBy(LINE_ID, *CLAIM_KEY).agg(F.max("loaded_at").alias("loaded_at"))
+    newest_first = Window.partitionBy(LINE_ID).orderBy(F.desc("loaded_at"), *CLAIM_KEY)
+    left = held.withColumn("_n", F.row_number().over(newest_first)).where("_n > 1").drop("_n")
+    versions = lines.select(LINE_ID, *CLAIM_KEY, "loaded_at", F.struct(*cols).alias("_v"), F.lit(False).alias("_left"))
+    versions = versions.unionByName(left.withColumn("_left", F.lit(True)), allowMissingColumns=True)
+    if claims is not None:
+        versions = versions.join(claims, CLAIM_KEY, "left_semi")
+    latest = versions.repartition("member_id").groupBy(*CLAIM_KEY, LINE_ID).agg(
+        F.max_by("_v", order).alias("_v"), F.max_by("_left", order).alias("_left"))
+    return latest.where("not _left").select(LINE_ID, *CLAIM_KEY, *[F.col(f"_v.{c}").alias(c) for c in cols])
+
+
 def line_spine(lines: DataFrame) -> DataFrame:
     """Every distinct line id; repeated and revised rows of a line give one row."""
     return lines.select(LINE_ID).distinct()

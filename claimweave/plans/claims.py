@@ -16,7 +16,7 @@ from claimweave.operators.current import line_spine
 from claimweave.operators.layout import check_layout as layout_violations
 from claimweave.operators.layout import claim_records, conform_to_schema
 from claimweave.plans import sql
-from claimweave.plans.common import current
+from claimweave.plans.common import current, current_by_member
 from claimweave.schemas import CLAIM_KEY, CLAIM_LAYOUT, LINE_ID
 from claimweave.sources.records import encode_records
 from claimweave.sources.tables import ClaimTables
@@ -177,7 +177,7 @@ JOIN first_line f ON f.member_id = l.member_id AND f.claimid = l.claimid"""
 def prepared_claims(spark: SparkSession, root: str) -> DataFrame:
     """Prepared claims (claimid plus the 56 layout fields), not saved."""
     t = ClaimTables(spark, root)
-    return claim_records(current(spark, root, ops.RECORD_COLUMNS), t.members())
+    return claim_records(current_by_member(spark, root, ops.RECORD_COLUMNS), t.members())
 
 
 def prepare_claims(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@ lookups broadcast, and the watermark filter pushed into the scan."""
 
 import pytest
 
-from claimweave.plans import external, incremental, native, reports
+from claimweave.plans import claims, external, incremental, native, reports
 from claimweave.sources.tables import ClaimTables
 from pyspark.sql import functions as F
 
@@ -33,3 +33,12 @@ def test_only_needed_columns_are_read(spark, sf001):
     plan = plan_text(reports.provider_group_mix(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "claim_lines" in line][0]
     assert "icddiag2" not in scan and "poa1" not in scan and "billed" not in scan
+
+
+@pytest.mark.parametrize("job", [claims.prepared_claims])
+def test_wide_claim_lines_are_shuffled_once(spark, sf001, job):
+    plan = plan_text(job(spark, sf001))
+    shuffles = [line for line in plan.splitlines() if "Exchange " in line and "Broadcast" not in line]
+    by_claim = [line for line in shuffles if "claimid" in line]
+    assert not by_claim, "folding lines into claims must not shuffle them again"
+    assert sum("REPARTITION_BY_COL" in line and "member_id" in line for line in shuffles) == 1
