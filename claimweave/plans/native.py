@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from claimweave import session
 from claimweave.operators import classify as K
-from claimweave.operators.claims import RECORD_COLUMNS, fold_claims, pack_lines
+from claimweave.operators.claims import chunk_fields, fold_claims, join_chunks, pack_chunks
 from claimweave.operators.describe import describe_codes
-from claimweave.operators.layout import claim_records
 from claimweave.plans import sql
+from claimweave.plans.claims import prepared_claims
 from claimweave.plans.common import CLASSIFIER_LINE_COLUMNS, current, rule_tables
 from claimweave.schemas import CLAIM_KEY, CLAIM_RESULT, LINE_ID, LINE_RESULT
 from claimweave.sources.sinks import write_results
@@ -195,27 +195,33 @@ def native_output_values() -> dict[str, Column]:
     }
 
 
-def native_claim_table(flagged: DataFrame, members: DataFrame, codes: K.Codes) -> DataFrame:
+def native_claim_table(claims: DataFrame, flagged: DataFrame, codes: K.Codes) -> DataFrame:
     """The claim-level result: the 56 prepared fields echoed, the classifier's
     outputs packed per line, and every output it does not compute as a
     typed null (186 fields in all, plus ``claimid``).
 
-    ``flagged`` are classified, flagged current lines that still carry the
-    line columns of the claim layout; inputs and outputs are folded in one
-    aggregation per claim.
+    ``claims`` are prepared claims and ``flagged`` the classified, flagged
+    current lines. The outputs are folded by themselves and joined to the
+    claims, so that classifying never carries the wide line columns.
     """
     visits = K.summarize_visits(flagged, codes)
     with_visits = flagged.join(
         visits.select(*K.VISIT_KEY, "itemoverallvisittype", "itemvisitprocessedwarning"), K.VISIT_KEY, "left"
     )
-    aggregates = {
-        "_version": (F.max("versionused"), "max"),
-        "_processed": (F.bool_or("processed"), "bool_or"),
-        "_rejected": (F.bool_or(F.col("principaldiagnosis").isNull()), "bool_or"),
-        "_visits": (F.max("visits_in_claim"), "max"),
-        "_claim_type": (F.min("itemoverallvisittype"), "min"),
-    }
-    out = claim_records(with_visits, members, native_output_values(), aggregates)
+    values = native_output_values()
+    chunks = pack_chunks(
+        with_visits, values,
+        _version=F.max("versionused"), _processed=F.bool_or("processed"),
+        _rejected=F.bool_or(F.col("principaldiagnosis").isNull()), _visits=F.max("visits_in_claim"),
+        _claim_type=F.min("itemoverallvisittype"),
+    )
+    outputs = chunks.groupBy(F.col("member_id").alias("patientid"), "claimid").agg(
+        F.max("_version").alias("_version"), F.bool_or("_processed").alias("_processed"),
+        F.bool_or("_rejected").alias("_rejected"), F.max("_visits").alias("_visits"),
+        F.min("_claim_type").alias("_claim_type"), *[e.alias(n) for n, e in join_chunks(list(values)).items()],
+    ).select("patientid", "claimid", "_version", "_processed", "_rejected", "_visits", "_claim_type", *chunk_fields(list(values)))
+    echoed = claims.drop(*[c for c in outputs.columns if c not in ("patientid", "claimid")])
+    out = echoed.join(outputs, ["patientid", "claimid"])
     rejected = F.col("_rejected")
     computed = {
         "versionused": F.when(F.col("_processed"), F.col("_version")),
@@ -236,32 +242,35 @@ def native_claim_table(flagged: DataFrame, members: DataFrame, codes: K.Codes) -
     return out.select(*cols)
 
 
+def saved_flagged_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The classified, flagged current lines, computed once and read back from the shared folder.
+
+    Parquet keeps them far smaller than a checkpoint of their rows would.
+    """
+    path = session.fresh_path(spark, "classified")
+    flagged_lines(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def native_claim_results(spark: SparkSession, root: str) -> DataFrame:
     """The 186-field claim-level result of the rule-table classifier (not saved)."""
-    rules = rule_tables(spark, root)
-    t = ClaimTables(spark, root)
-    cur = current(spark, root, list(dict.fromkeys(RECORD_COLUMNS + CLASSIFIER_LINE_COLUMNS)))
-    flagged = K.line_flags(K.classify_lines(cur, rules), rules.codes)
-    return native_claim_table(flagged, t.members(), rules.codes)
+    return native_claim_table(prepared_claims(spark, root), saved_flagged_lines(spark, root), K.Codes())
 
 
 def classify_claims_native(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Classify every current line with the rule tables and save the
     line-level and claim-level tables; returns the saved line table.
 
-    The classified lines are checkpointed once in the shared folder, so the
-    two tables are derived from one computation. The line table is checked
+    The classified lines are saved once in the shared folder, so the two
+    tables are derived from one computation. The line table is checked
     for nulls inside the same job that writes it: a null fails the write.
     """
     out_dir = out_dir or session.fresh_path(spark, "native")
-    rules = rule_tables(spark, root)
-    t = ClaimTables(spark, root)
-    cur = current(spark, root, list(dict.fromkeys(RECORD_COLUMNS + CLASSIFIER_LINE_COLUMNS)))
-    flagged = session.materialize(K.line_flags(K.classify_lines(cur, rules), rules.codes))
+    flagged = saved_flagged_lines(spark, root)
     lines = describe_codes(
-        flagged.select(LINE_ID, "finalgroup", "finalgrouptype", "finalgroupcategory"), t.lookups()
+        flagged.select(LINE_ID, "finalgroup", "finalgrouptype", "finalgroupcategory"), ClaimTables(spark, root).lookups()
     ).select(*LINE_RESULT.fieldNames())
-    saved = write_results(native_claim_table(flagged, t.members(), rules.codes), _fail_on_nulls(lines), out_dir)
+    saved = write_results(native_claim_table(prepared_claims(spark, root), flagged, K.Codes()), _fail_on_nulls(lines), out_dir)
     return saved["lines"]
 
 

@@ -42,3 +42,8 @@ def test_wide_claim_lines_are_shuffled_once(spark, sf001, job):
     by_claim = [line for line in shuffles if "claimid" in line]
     assert not by_claim, "folding lines into claims must not shuffle them again"
     assert sum("REPARTITION_BY_COL" in line and "member_id" in line for line in shuffles) == 1
+
+
+def test_saved_classified_lines_are_narrow(spark, sf001):
+    columns = set(native.saved_flagged_lines(spark, sf001).columns)
+    assert columns.isdisjoint({"icddiag2", "poa1", "modifier", "providerzip", "claim_todate"})
