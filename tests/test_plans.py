@@ -47,3 +47,8 @@ def test_wide_claim_lines_are_shuffled_once(spark, sf001, job):
 def test_saved_classified_lines_are_narrow(spark, sf001):
     columns = set(native.saved_flagged_lines(spark, sf001).columns)
     assert columns.isdisjoint({"icddiag2", "poa1", "modifier", "providerzip", "claim_todate"})
+
+
+def test_claim_results_shuffle_wide_lines_once(spark, sf001):
+    plan = plan_text(native.native_claim_results(spark, sf001))
+    assert sum("REPARTITION_BY_COL" in line and "(member_id" in line for line in plan.splitlines()) == 1
