@@ -35,7 +35,7 @@ def test_only_needed_columns_are_read(spark, sf001):
     assert "icddiag2" not in scan and "poa1" not in scan and "billed" not in scan
 
 
-@pytest.mark.parametrize("job", [claims.prepared_claims, claims.conform_to_layout])
+@pytest.mark.parametrize("job", [claims.prepared_claims, claims.conform_to_layout, claims.encode_claim_records])
 def test_wide_claim_lines_are_shuffled_once(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     shuffles = [line for line in plan.splitlines() if "Exchange " in line and "Broadcast" not in line]
