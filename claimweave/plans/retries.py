@@ -19,7 +19,7 @@ from claimweave.operators.current import line_spine
 from claimweave.operators.describe import describe_codes
 from claimweave.operators.external import quarantined_records, run_external, run_isolating
 from claimweave.operators.layout import arrange_claims, claim_records
-from claimweave.plans.common import current
+from claimweave.plans.common import current, current_by_member
 from claimweave.plans.external import _no_null_rows, decoded_answers, encoded_claims, finalize_line_results, valid_records
 from claimweave.schemas import CLAIM_KEY, CLAIM_LAYOUT, CLAIM_RESULT, LINE_ID, LINE_RESULT, RESULT_RECORD
 from claimweave.sources.records import encode_records, parse_records
@@ -61,7 +61,7 @@ def retry_failed_claims(
     base = lines if lines is not None else finalize_line_results(spark, root)
     failed_claims(spark, root).write.parquet(f"{out_dir}/retried")
     failed = spark.read.parquet(f"{out_dir}/retried")
-    again = current(spark, root, RECORD_COLUMNS).join(failed, CLAIM_KEY, "left_semi")
+    again = current_by_member(spark, root, RECORD_COLUMNS, failed)
     records = encode_records(arrange_claims(claim_records(again, t.members()), claim_layout))
     if partitions:
         records = records.repartition(partitions)
