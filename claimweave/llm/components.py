@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimweave.llm.common import saved
+from claimweave.llm.common import growing, saved
 
 
 def _least_neighbour(links: DataFrame) -> DataFrame:
@@ -22,13 +22,13 @@ def _towards_least(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's least neighbour."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = _least_neighbour(both).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.where("b > a").join(growing(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _smaller_together(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the least of them."""
     least = _least_neighbour(links)
-    moved = links.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = links.join(growing(least), "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
@@ -45,7 +45,7 @@ def components(links: DataFrame) -> DataFrame:
         "links",
     )
     while True:
-        inner = links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_semi").limit(1)
+        inner = links.join(growing(links.select(F.col("b").alias("a")).distinct()), "a", "left_semi").limit(1)
         several = links.groupBy("a").count().where("count > 1").limit(1)
         if inner.select("a").unionByName(several.select("a")).isEmpty():
             break

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimweave.llm.common import read, saved, utf8
+from claimweave.llm.common import growing, read, saved, utf8
 from claimweave.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -103,7 +103,7 @@ def _clouds(members: DataFrame, max_bits: int) -> DataFrame:
 
     around = members.select("mask", "fp").mapInPandas(listed, "mask long, centre long, fp long")
     least = around.groupBy("mask", "centre").agg(F.min("fp").alias("b"), F.max("fp").alias("_top")).where("b < _top")
-    return around.join(least, ["mask", "centre"]).where("fp <> b").select(F.col("fp").alias("a"), "b").distinct()
+    return around.join(growing(least), ["mask", "centre"]).where("fp <> b").select(F.col("fp").alias("a"), "b").distinct()
 
 
 def near_links(values: DataFrame, max_bits: int = MAX_BITS, listed_pairs: int = LISTED_PAIRS) -> DataFrame:
@@ -121,10 +121,10 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS, listed_pairs: int =
     index = values.select("fp", F.explode(masks).alias("mask")).select(
         "mask", F.col("fp").bitwiseAND(F.col("mask")).alias("bytes"), "fp")
     shared = index.groupBy("mask", "bytes").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(index.join(shared, ["mask", "bytes"]), "fingerprint-index")
+    members = saved(index.join(growing(shared), ["mask", "bytes"]), "fingerprint-index")
     listed = members.where(F.col("n") <= listed_pairs).drop("n")
     other = listed.withColumnRenamed("fp", "other")
-    pairs = listed.join(other, ["mask", "bytes"]).where("fp > other")
+    pairs = listed.join(growing(other), ["mask", "bytes"]).where("fp > other")
     found = pairs.where(
         (_shared_bytes(F.col("fp"), F.col("other")) >= agree)
         & (F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= max_bits)
@@ -145,10 +145,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marked = saved(fingerprints(docs, id_col, text_col, words), "fingerprints")
     values = marked.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("id").alias("first"))
     groups = components(near_links(values.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    grouped = values.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    grouped = values.join(growing(groups), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     least = grouped.groupBy("component").agg(F.min("first").alias("least"))
-    by_value = grouped.join(least, "component").select(F.col("fp").alias("fingerprint"), F.col("least").alias("component"))
-    return marked.join(by_value, "fingerprint").select("id", "fingerprint", "component")
+    by_value = grouped.join(growing(least), "component").select(F.col("fp").alias("fingerprint"), F.col("least").alias("component"))
+    return marked.join(growing(by_value), "fingerprint").select("id", "fingerprint", "component")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -169,6 +169,6 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     found = near_duplicates(docs.where("doc_id is not null"))
     ids = saved(found.where("id = component").groupBy(F.col("id").alias("doc_id")).agg(F.count("*").alias("rows")), "kept-ids")
-    once = docs.join(ids.where("rows = 1"), "doc_id", "left_semi")
+    once = docs.join(growing(ids.where("rows = 1")), "doc_id", "left_semi")
     repeated = docs.join(ids.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])  # shuffles these rows only
     return once.unionByName(repeated).unionByName(docs.where("doc_id is null"))

@@ -318,3 +318,9 @@ def test_stages_keep_columns_and_rows_without_id(spark):
         assert found.columns == docs.columns and sorted(r.n_replaced for r in found.collect()) == [5, 5, 6, 7, 8]
         assert {r.severity for r in found.collect()} == {"s"}
     assert surrogates.pseudonymize(docs.limit(0), "key").count() == 0
+
+
+@pytest.mark.parametrize("job", [simhash.near_duplicates])
+def test_near_duplicates_send_no_growing_table_through_the_driver(spark, job):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "v w x y z")], "doc_id long, text string")
+    assert "BroadcastHashJoin" not in job(docs)._jdf.queryExecution().executedPlan().toString()
