@@ -324,3 +324,9 @@ def test_stages_keep_columns_and_rows_without_id(spark):
 def test_near_duplicates_send_no_growing_table_through_the_driver(spark, job):
     docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "v w x y z")], "doc_id long, text string")
     assert "BroadcastHashJoin" not in job(docs)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_kept_documents_are_not_found_by_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "v w x y z")], "doc_id long, text string")
+    plan = simhash.keep_one_of_each(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1  # ids that several rows share
