@@ -24,16 +24,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def growing(df: DataFrame) -> DataFrame:
-    """``df`` as the side of a join that grows with the corpus.
-
-    Such joins sort both sides. Spark judges a saved table by its compressed
-    size, and would build tables many times larger in the driver's memory to
-    broadcast them.
-    """
-    return df.hint("merge")
-
-
 def utf8(text: Column) -> Column:
     """A text column as UTF-8 bytes; null becomes empty."""
     return F.coalesce(text.cast("binary"), F.lit(b""))

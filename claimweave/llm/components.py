@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimweave.llm.common import growing, saved
+from claimweave.functions.joins import growing
+from claimweave.llm.common import saved
 
 
 def _least_neighbour(links: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimweave.llm.common import growing, read, saved, utf8
+from claimweave.functions.joins import growing
+from claimweave.llm.common import read, saved, utf8
 from claimweave.llm.components import components
 
 SHINGLE_WORDS = 4

@@ -5,6 +5,8 @@ import pytest
 
 from claimweave.plans import claims, external, incremental, native, reports
 from claimweave.sources.tables import ClaimTables
+from claimweave.sources.store import Store
+from claimweave.streaming import lines as streaming
 from pyspark.sql import functions as F
 
 
@@ -52,3 +54,16 @@ def test_saved_classified_lines_are_narrow(spark, sf001):
 def test_claim_results_shuffle_wide_lines_once(spark, sf001):
     plan = plan_text(native.native_claim_results(spark, sf001))
     assert sum("REPARTITION_BY_COL" in line and "(member_id" in line for line in plan.splitlines()) == 1
+
+
+def test_claims_of_a_batch_are_not_broadcast(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(streaming.session, "materialize", lambda df: plans.append(plan_text(df)) or df)
+    batch = spark.range(3).selectExpr("id as sequencenumber", "string(id) as member_id", "string(id) as claimid",
+                                      "timestamp_ntz'2024-01-02 00:00:00' as loaded_at")
+    store = Store(spark, str(tmp_path))
+    for number in range(2):  # the second batch meets the lines of the first
+        update = store.update()
+        streaming.ClaimLines(4, 1000).apply(batch, update)
+        update.commit(batch=number)
+    assert len(plans) == 4 and "BroadcastHashJoin" not in "".join(plans)
