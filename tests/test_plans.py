@@ -3,7 +3,9 @@ lookups broadcast, and the watermark filter pushed into the scan."""
 
 import pytest
 
+from claimweave.operators.classify import classify_lines, line_flags
 from claimweave.plans import claims, external, incremental, native, reports
+from claimweave.plans.common import rule_tables
 from claimweave.sources.tables import ClaimTables
 from claimweave.sources.store import Store
 from claimweave.streaming import lines as streaming
@@ -56,6 +58,15 @@ def test_claim_results_shuffle_wide_lines_once(spark, sf001):
     assert sum("REPARTITION_BY_COL" in line and "(member_id" in line for line in plan.splitlines()) == 1
 
 
+def test_claim_and_visit_facts_are_not_broadcast(spark, sf001):
+    rules = rule_tables(spark, sf001)
+    lines = spark.range(3).selectExpr("id as sequencenumber", "string(id) as member_id", "string(id) as claimid", "'99213' as hcpcs", "'A00' as icddiag1",
+                                      "date_add(date'2024-01-02', int(id)) as fromdate", "date_add(date'2024-01-02', int(id)) as claim_fromdate")
+    plan = plan_text(line_flags(classify_lines(lines, rules), rules.codes))
+    joins = [line for line in plan.splitlines() if "Join [member_id" in line]
+    assert len(joins) >= 3 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_claims_of_a_batch_are_not_broadcast(spark, tmp_path, monkeypatch):
     plans = []
     monkeypatch.setattr(streaming.session, "materialize", lambda df: plans.append(plan_text(df)) or df)
