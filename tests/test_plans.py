@@ -67,6 +67,11 @@ def test_claim_and_visit_facts_are_not_broadcast(spark, sf001):
     assert len(joins) >= 3 and all("SortMergeJoin" in line for line in joins)
 
 
+def test_first_load_times_are_not_broadcast(spark):
+    versions = spark.range(3).selectExpr("id as sequencenumber", "timestamp_ntz'2024-01-02 00:00:00' as loaded_at", "1L as rows")
+    assert "BroadcastHashJoin" not in plan_text(streaming.daily_intake(versions))
+
+
 def test_claims_of_a_batch_are_not_broadcast(spark, tmp_path, monkeypatch):
     plans = []
     monkeypatch.setattr(streaming.session, "materialize", lambda df: plans.append(plan_text(df)) or df)
