@@ -1,8 +1,11 @@
 """Plan checks: no Python in the rule-table classifier or the decoder, label
 lookups broadcast, and the watermark filter pushed into the scan."""
 
+import re
+
 import pytest
 
+from claimweave.operators import current
 from claimweave.operators.classify import classify_lines, line_flags
 from claimweave.plans import claims, external, incremental, native, reports
 from claimweave.plans.common import rule_tables
@@ -48,6 +51,15 @@ def test_wide_claim_lines_are_shuffled_once(spark, sf001, job):
     assert sum("REPARTITION_BY_COL" in line and "member_id" in line for line in shuffles) == 1
 
 
+@pytest.mark.parametrize("job", [claims.prepared_claims, claims.conform_to_layout, claims.encode_claim_records])
+def test_partitions_of_wide_lines_grow_with_the_table(spark, sf001, monkeypatch, job):
+    lines = ClaimTables(spark, sf001).claim_lines().count()
+    monkeypatch.setattr(current, "PARTITION_LINES", lines // 40)
+    shuffles = [line for line in plan_text(job(spark, sf001)).splitlines() if "REPARTITION_BY_NUM" in line]
+    assert sum("(member_id" in line for line in shuffles) == 1
+    assert all(int(re.search(r", (\d+)\)", line).group(1)) >= 40 for line in shuffles)
+
+
 def test_saved_classified_lines_are_narrow(spark, sf001):
     columns = set(native.saved_flagged_lines(spark, sf001).columns)
     assert columns.isdisjoint({"icddiag2", "poa1", "modifier", "providerzip", "claim_todate"})
