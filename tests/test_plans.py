@@ -60,6 +60,11 @@ def test_partitions_of_wide_lines_grow_with_the_table(spark, sf001, monkeypatch,
     assert all(int(re.search(r", (\d+)\)", line).group(1)) >= 40 for line in shuffles)
 
 
+def test_saved_classified_lines_hold_only_what_results_take(spark, sf001):
+    columns = set(native.saved_flagged_lines(spark, sf001).columns)
+    assert columns.isdisjoint({"hcpcs", "icddiag1", "paid", "providerid", "dx_group", "has_significant"})
+
+
 def test_saved_classified_lines_are_narrow(spark, sf001):
     columns = set(native.saved_flagged_lines(spark, sf001).columns)
     assert columns.isdisjoint({"icddiag2", "poa1", "modifier", "providerzip", "claim_todate"})
