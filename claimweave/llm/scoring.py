@@ -10,7 +10,7 @@ start).
 
 How often a subword follows the one or two before it, counted over the corpus,
 sharpens this: what the counts leave open is shared out as the attention model
-says. Every step is a distribution over all subwords, so a whole text has a
+says. Workers hold the counts met most often; the others are joined. Every step is a distribution over all subwords, so a whole text has a
 probability.
 
 Beside it stands a plain unigram score over words. All counts, the grouping of
@@ -31,11 +31,14 @@ from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from claimweave.functions.joins import growing
 from claimweave.llm.bpe import read_vocabulary
 from claimweave.llm.common import read, saved, utf8
 
@@ -54,7 +57,7 @@ LONGEST_CACHED = 64  # letters
 CHUNK_BYTES = 1 << 19  # texts encoded at once
 COUNTED_IDS = 1 << 20  # subwords whose successions are counted at once
 ID_BITS = 20  # room for a subword id; three fit a long
-SUCCESSIONS = 1 << 19  # size of the table of successions, a parameter of the model like its width
+SUCCESSIONS = 1 << 21  # successions that a worker holds; it changes the work, never the scores
 END = b""  # no word is empty, so the empty one marks a text's end
 
 
@@ -65,23 +68,51 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = [re.escape(t["content"]) for t in json.loads(spec)["added_tokens"]]
-        self.joined = re.compile("|".join([r"\s\s", *special]))  # subwords may reach across spaces here
-        self.words: dict[str, bytes] = {}
+        tokens = json.loads(spec)
+        vocabulary = tokens["model"]["vocab"]
+        self.special = [t["content"] for t in tokens["added_tokens"]]
+        self.opening = np.zeros(max([*vocabulary.values(), *(t["id"] for t in tokens["added_tokens"])]) + 1, bool)
+        self.opening[[i for t, i in vocabulary.items() if t.startswith("\u0120")]] = True  # subwords that start with a space
+        self.spaces = re.compile(r"\s\s")
+        self.words: dict[str, bytes] = {"": b""}
+
+    def joined(self, text: str) -> bool:
+        """Whether subwords may reach across the spaces between words."""
+        return text[-1:].isspace() or bool(self.spaces.search(text)) or any(t in text for t in self.special)
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of words, each with a space before it; many are encoded as one text."""
+        runs = [words[i:i + 1000] for i in range(0, len(words), 1000)]
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast([" " + " ".join(r) for r in runs], add_special_tokens=False)):
+            ids = np.array(found.ids, np.int32)
+            cuts = [*(4 * np.nonzero(self.opening[ids])[0]).tolist(), 4 * len(ids)]
+            ids = ids.tobytes()
+            self.words.update((w, ids[a:b]) for w, a, b in zip(run, cuts, cuts[1:]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit numbers."""
-        pieces = [[t] if self.joined.search(t) else re.findall("^[^ ]+| [^ ]*", t) for t in texts]
+        whole = [self.joined(t) for t in texts]
+        first = [t if w else t.split(" ", 1)[0] for t, w in zip(texts, whole)]  # no space comes before these
+        rest = pa.array(["" if w else t[len(f):] for t, f, w in zip(texts, first, whole)], pa.large_string())
+        words = pc.split_pattern(rest, " ")
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = [w for w in set().union(*pieces) if w not in self.words]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = array("i", found.ids).tobytes()
-        ids = [b"".join(map(self.words.__getitem__, p)) for p in pieces]
+            self.words = {"": b""}
+        new = [w for w in distinct if w not in self.words]
+        self.learn(new)
+        known = [self.words[w] for w in distinct]
         for word in new:
             if len(word) > LONGEST_CACHED:
                 del self.words[word]
-        return ids
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        at = coded.indices.to_numpy()
+        ends = np.cumsum(sizes[at])
+        moved = (np.cumsum(sizes) - sizes)[at] - (ends - sizes[at])
+        ids = np.frombuffer(b"".join(known), np.int32)[np.repeat(moved, sizes[at]) + np.arange(ends[-1] if len(ends) else 0)]
+        cuts = np.concatenate([[0], ends])[words.offsets.to_numpy()].tolist()
+        starts = self.tokenizer.encode_batch_fast(first, add_special_tokens=False)
+        return [array("i", f.ids).tobytes() + ids[a:b].tobytes() for f, a, b in zip(starts, cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -158,13 +189,12 @@ class AttentionModel:
             rows, new = at[lo:lo + BATCH], scored[lo:lo + BATCH]
             x = w["embed"].take(seen.take(rows), axis=0)
             x += w["place"]
-            y = (x[:, HALF:] + self.attend(x, before[lo:lo + BATCH])[4] @ w["o"])[new]
-            logits = y @ w["out"]
+            logits = (x[:, HALF:] + self.attend(x, before[lo:lo + BATCH])[4] @ w["o"]) @ w["out"]
             logits += w["bias"]
-            aim = rows[:, HALF:][new]
             softmax_terms(logits)
-            picked = logits[np.arange(len(aim)), symbols.take(aim)]
-            found[aim] = np.log(picked / (logits @ np.ones(SYMBOLS, np.float32)))
+            aim = rows[:, HALF:]
+            picked = np.take_along_axis(logits, symbols.take(aim)[..., None], axis=2)[..., 0]
+            found[aim[new]] = np.log(picked / (logits @ np.ones(SYMBOLS, np.float32)))[new]
         return found
 
 
@@ -185,7 +215,7 @@ def fit(model: AttentionModel, batches: Iterable[tuple[np.ndarray, np.ndarray]],
     rng = np.random.default_rng(11)
     w, total, step = model.weights, 0, 0
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    flat = lambda m: m.reshape(-1, m.shape[-1])
+    crossed = lambda a, b: (a.transpose(0, 2, 1) @ b).sum(axis=0)
     for stream, lengths in batches:
         before_stream = np.concatenate([[model.end], stream[:-1]])
         at, before, scored = windows(lengths)
@@ -199,23 +229,23 @@ def fit(model: AttentionModel, batches: Iterable[tuple[np.ndarray, np.ndarray]],
             x += w["place"]
             q, k, v, a, av = model.attend(x, before[chosen])
             y = x[:, HALF:] + av @ w["o"]
-            p = flat(y) @ w["out"] + w["bias"]
+            p = y @ w["out"]
+            p += w["bias"]
             softmax_terms(p)
-            share = (new.ravel() / np.float32(new.sum())).astype(np.float32)
-            p *= (share / (p @ np.ones(SYMBOLS, np.float32)))[:, None]
-            p[np.arange(len(p)), aim.ravel()] -= share
-            dy = (p @ w["out"].T).reshape(y.shape)
+            share = (new / np.float32(new.sum())).astype(np.float32)
+            p *= (share / (p @ np.ones(SYMBOLS, np.float32)))[..., None]
+            p.reshape(-1, SYMBOLS)[np.arange(aim.size), aim.ravel()] -= share.ravel()
+            dy = p @ w["out"].T
             dav = dy @ w["o"].T
             ds = dav @ v.transpose(0, 2, 1)
             ds -= (dav * av).sum(axis=2, keepdims=True)
             ds *= a
-            ds *= _SCALE
-            dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dav
+            dq, dk, dv = ds @ (k * _SCALE), ds.transpose(0, 2, 1) @ (q * _SCALE), a.transpose(0, 2, 1) @ dav
             dx = dk @ w["k"].T + dv @ w["v"].T
             dx[:, HALF:] += dy + dq @ w["q"].T
             cells = (seen.ravel()[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-            grads = {"out": flat(y).T @ p, "bias": p.sum(axis=0), "o": flat(av).T @ flat(dy), "place": dx.sum(axis=0),
-                     "q": flat(x[:, HALF:]).T @ flat(dq), "k": flat(x).T @ flat(dk), "v": flat(x).T @ flat(dv),
+            grads = {"out": crossed(y, p), "bias": p.sum(axis=(0, 1)), "o": crossed(av, dy), "place": dx.sum(axis=0),
+                     "q": crossed(x[:, HALF:], dq), "k": crossed(x, dk), "v": crossed(x, dv),
                      "embed": np.bincount(cells, dx.ravel(), SYMBOLS * WIDTH).reshape(SYMBOLS, WIDTH).astype(np.float32)}
             for name, g in grads.items():
                 first[name] = np.float32(0.9) * first[name] + np.float32(0.1) * g
@@ -315,58 +345,52 @@ def successions(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     return short, (before + 1) << 2 * ID_BITS | short
 
 
-@dataclass
-class Slots:
-    """Numbers with values, each in the slot that its hash names."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, weight: np.ndarray) -> Slots:
-        """Of numbers that meet in a slot, the one of most weight stays (of equal ones, the smallest)."""
-        bits = max(4, (2 * len(keys)).bit_length())
-        order = np.lexsort((-keys, weight))
-        slots = cls(np.full(1 << bits, -1, np.int64), np.zeros((1 << bits, values.shape[1]), np.float32))
-        at = slots.place(keys[order])
-        slots.keys[at] = keys[order]  # later ones replace earlier ones
-        slots.values[at] = values[order]
-        return slots
-
-    def place(self, keys: np.ndarray) -> np.ndarray:
-        spread = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return (spread >> np.uint64(65 - len(self.keys).bit_length())).astype(np.int64)
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """The values of each number; zeros for those without a slot."""
-        at = self.place(keys)
-        return self.values[at] * (self.keys[at] == keys)[:, None]
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each number stands in sorted ``keys``, and whether it does."""
+    at = np.searchsorted(keys, wanted)
+    return at, keys[at] == wanted
 
 
 @dataclass
 class Followers:
-    """How often subwords follow others: counts of successions, and of each context the total and what is left open."""
+    """How often subwords follow others.
 
-    counts: Slots
-    contexts: Slots
+    ``contexts`` (one or two subwords) are those of which a worker holds every
+    follower, ``sums`` their occurrences and distinct followers.
+    ``successions`` and ``counts`` are the followers. Both lists of numbers are
+    sorted and end with one that never occurs.
+    """
 
-    def sharpen(self, p: np.ndarray, ids: np.ndarray, end: int) -> np.ndarray:
-        """Probabilities after one subword, then after two, from those of the attention model."""
+    contexts: np.ndarray
+    sums: np.ndarray
+    successions: np.ndarray
+    counts: np.ndarray
+    complete: bool  # whether all contexts are held
+
+    def look_up(self, p: np.ndarray, ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Probabilities after one subword, then after two, from those of the attention model.
+
+        Where a context is not held, its step and the later one are still to be
+        done: then the second result is false for the first step, the third for either.
+        """
+        done = np.ones(len(ids), bool)
+        steps = []
         for found in successions(ids, end):
-            total, left = self.contexts.get(found >> ID_BITS).T
-            known = total > 0
-            n = self.counts.get(found)[:, 0] * known
-            p = np.where(known, (n + left * p) / np.where(known, total, 1), p)
-        return p
+            at, held = _find(self.contexts, found >> ID_BITS)
+            done = done & held
+            total, followers = self.sums[:, at]
+            at, seen = _find(self.successions, found)
+            p = np.where(done, (self.counts[at] * seen + followers * p) / (total + followers), p)
+            steps.append(done)
+        return p, *steps
 
+    def sharpen(self, p: np.ndarray, ids: np.ndarray, end: int) -> np.ndarray:
+        """Probabilities as far as the held contexts tell."""
+        return self.look_up(p, ids, end)[0]
 
-def count_followers(train: DataFrame, end: int) -> Followers:
-    """Successions in the ``ids`` of all rows of ``train``.
 
-    All are counted. The table holds those seen most often, up to
-    ``SUCCESSIONS``; of a context's others the sum is kept and left to the
-    attention model, with one more for each distinct follower.
-    """
+def succession_tables(train: DataFrame, end: int) -> tuple[DataFrame, DataFrame]:
+    """``succession, n`` of all successions in the ``ids`` of ``train``, and ``context, total, followers``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -377,27 +401,48 @@ def count_followers(train: DataFrame, end: int) -> Followers:
 
     counted = saved(train.select("ids").mapInPandas(count, "succession long, n long").groupBy("succession").agg(
         F.sum("n").alias("n")), "successions")
+    return counted, saved(counted.groupBy(F.shiftright("succession", ID_BITS).alias("context")).agg(
+        F.sum("n").alias("total"), F.count("*").alias("followers")), "contexts")
+
+
+def held_followers(counted: DataFrame, totals: DataFrame) -> Followers:
+    """The contexts met most often for each of their followers, as many as ``SUCCESSIONS`` has room for."""
+    level = F.floor(F.log2(F.col("total") / F.col("followers")) * 8)
+    sizes = totals.groupBy(level.alias("level")).agg(F.sum("followers").alias("rows")).orderBy(F.desc("level")).collect()
+    room, least = SUCCESSIONS, 1 << 30
+    for r in sizes:
+        room -= r.rows
+        if room < 0:
+            break
+        least = r.level
+    if room < 0:
+        totals = totals.where(level >= least)
+        counted = counted.join(growing(totals.select("context")), F.shiftright("succession", ID_BITS) == F.col("context"), "left_semi")
+    contexts, pairs = totals.orderBy("context").toArrow(), counted.orderBy("succession").toArrow()
+    listed = lambda t, name, last, kind: np.append(t[name].to_numpy(), last).astype(kind)
+    never = np.iinfo(np.int64).max
+    return Followers(listed(contexts, "context", never, np.int64),
+                     np.stack([listed(contexts, name, 1, np.float32) for name in ("total", "followers")]),
+                     listed(pairs, "succession", never, np.int64), listed(pairs, "n", 0, np.float32), room >= 0)
 
-    def most(df: DataFrame, weight: str) -> pd.DataFrame:
-        """The rows of most weight, no more than the table holds; equal weights stay or go together."""
-        sizes = df.groupBy(F.floor(F.log2(weight) * 8).alias("level")).agg(F.count("*").alias("rows")).orderBy(F.desc("level")).collect()
-        room, least = SUCCESSIONS, 1 << 30
-        for r in sizes:
-            room -= r.rows
-            if room < 0:
-                break
-            least = r.level
-        return df.where(F.floor(F.log2(weight) * 8) >= least).toArrow().to_pandas()
-
-    pairs = most(counted, "n")
-    contexts = most(counted.groupBy(F.shiftright("succession", ID_BITS).alias("context")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("followers")), "n")
-    counts = Slots.of(pairs["succession"].to_numpy(np.int64), pairs[["n"]].to_numpy(np.float32), pairs["n"].to_numpy())
-    held = counts.keys >= 0
-    listed = pd.Series(counts.values[held, 0].astype(float)).groupby(counts.keys[held] >> ID_BITS).sum()
-    total = (contexts["n"] + contexts["followers"]).to_numpy(float)
-    left = total - listed.reindex(contexts["context"]).fillna(0).to_numpy()
-    return Followers(counts, Slots.of(contexts["context"].to_numpy(np.int64), np.stack([total, left], axis=1), contexts["n"].to_numpy()))
+
+def count_followers(train: DataFrame, end: int) -> Followers:
+    """Successions in the ``ids`` of all rows of ``train``, as far as a worker holds them."""
+    return held_followers(*succession_tables(train, end))
+
+
+def sharpen_rest(rest: DataFrame, counted: DataFrame, totals: DataFrame) -> DataFrame:
+    """``row, logs``: the log10 probabilities of the subwords whose contexts no worker holds.
+
+    ``rest`` has a ``row`` for each, its successions ``short`` and ``long`` and
+    the probability ``p`` so far. A negative succession stands for a step already done.
+    """
+    for step in ("short", "long"):
+        rest = rest.withColumn("context", F.shiftright(step, ID_BITS)).join(
+            growing(counted.withColumnRenamed("succession", step)), step, "left").join(growing(totals), "context", "left")
+        sharper = (F.coalesce("n", F.lit(0)) + F.col("followers") * F.col("p")) / (F.col("total") + F.col("followers"))
+        rest = rest.select("row", "long", F.coalesce(sharper, "p").alias("p"))
+    return rest.groupBy("row").agg(F.sum(F.log10("p")).alias("rest_logs"))
 
 
 def score(docs: DataFrame, spec: str) -> DataFrame:
@@ -456,14 +501,15 @@ def score(docs: DataFrame, spec: str) -> DataFrame:
     within = (counts + 0.5) / mass[symbol_of]  # of each id among those of its symbol
     shares = np.maximum(mass, 0.5) / np.maximum(mass, 0.5).sum()
     model = train_model(train, symbol_of, counts, shares)
-    followers = count_followers(train, end)
+    counted_successions, totals = succession_tables(train, end)
+    followers = held_followers(counted_successions, totals)
     shared = spark.sparkContext.broadcast((model, symbol_of, within, followers, {bytes(r.word): float(np.log10(r.n + 0.5)) for r in frequent}))
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, symbol_of, within, followers, common = shared.value
         for batch in batches:
             for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
+                part = batch.slice(at, 256).to_pandas()
                 texts = [[*bytes(t).lower().split(), END] for t in part["text"]]
                 lengths = np.array([len(t) for t in texts])
                 found = list(chain.from_iterable(texts))
@@ -475,20 +521,34 @@ def score(docs: DataFrame, spec: str) -> DataFrame:
                 cuts = np.searchsorted(other, [*starts, len(found)]).tolist()
                 ids = np.frombuffer(b"".join(part["ids"]), np.int32)
                 sizes = np.array([len(i) // 4 for i in part["ids"]])
-                context = np.log10(followers.sharpen(np.exp(model.log_probabilities(symbol_of[ids], sizes)) * within[ids], ids, end))
-                yield pd.DataFrame({
-                    "row": part["row"].array, "doc_id": part["doc_id"].array, "held_out": part["held_out"].array,
-                    "n_tokens": lengths, "known": lengths - np.diff(cuts), "logs": np.add.reduceat(logs, starts),
-                    "score": np.add.reduceat(context, np.cumsum(sizes) - sizes), "rare": [rare[a:b] for a, b in zip(cuts, cuts[1:])]})
-
-    first = saved(encoded.mapInPandas(scored, "row long, doc_id long, held_out boolean, n_tokens long, known long, logs double, "
-                                              "score double, rare array<binary>"), "scores")
+                first = np.cumsum(sizes) - sizes
+                p, one, both = followers.look_up(np.exp(model.log_probabilities(symbol_of[ids], sizes)) * within[ids], ids, end)
+                rest = np.nonzero(~both)[0] if not followers.complete else np.zeros(0, np.int64)
+                short, long = (f[rest] for f in successions(ids, end))
+                context = np.log10(p)
+                context[rest] = 0
+                ends = np.searchsorted(rest, [*first, len(ids)])
+                lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(part["row"], pa.int64()), pa.array(batch.column("doc_id").slice(at, 256)), pa.array(part["held_out"], pa.bool_()),
+                    pa.array(lengths, pa.int64()), pa.array(lengths - np.diff(cuts), pa.int64()), pa.array(np.add.reduceat(logs, starts)),
+                    pa.array(np.add.reduceat(context, first)), pa.array([rare[a:b] for a, b in zip(cuts, cuts[1:])], pa.list_(pa.binary())),
+                    lists(np.where(one[rest], -1 - rest, short), pa.int64()), lists(long, pa.int64()), lists(p[rest], pa.float64())],
+                    ["row", "doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare", "short", "long", "p"])
+
+    first = saved(encoded.mapInArrow(scored, "row long, doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, "
+                                             "rare array<binary>, short array<long>, long array<long>, p array<double>"), "scores")
     rare = first.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
         F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs"))
-    return first.drop("rare").join(rare, "row", "left").select(
+    score = F.col("score")
+    if not followers.complete:
+        rest = first.select("row", F.inline(F.arrays_zip("short", "long", "p")))
+        first = first.join(growing(sharpen_rest(rest, counted_successions, totals)), "row", "left")
+        score = score + F.coalesce("rest_logs", F.lit(0.0))
+    return first.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(size.n).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * log_mass).alias("base_score"), "score")
+        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * log_mass).alias("base_score"), score.alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -232,6 +232,17 @@ def test_succession_probabilities_sum_to_one(spark, monkeypatch):
             assert min(found) > 0 and sum(found) == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("room", [0, 60])
+def test_scores_use_all_successions_whatever_a_worker_holds(spark, monkeypatch, room):
+    rng = np.random.default_rng(4)
+    words = ["red", "green", "blue", "light", "dark", "sky", "sea"]  # made-up texts
+    rows = [(i, " ".join(words[n] for n in rng.integers(0, 7, 30) // rng.integers(1, 4, 30))) for i in range(40)] + [(40, None), (41, "xylophone sky")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(1)
+    expected = {r.doc_id: r.score for r in scoring.score(docs, bpe.read_vocabulary()).collect()}
+    monkeypatch.setattr(scoring, "SUCCESSIONS", room)
+    assert {r.doc_id: r.score for r in scoring.score(docs, bpe.read_vocabulary()).collect()} == pytest.approx(expected, rel=1e-5)
+
+
 def test_every_subword_counts_in_a_score(spark):
     rows = [(i, "plain words of a small corpus") for i in range(20)]  # then held-out texts with made-up words
     rows += [(23, "plain blorptastic"), (27, "plain blorptasticzwq"), (38, "a" * 50), (39, "a" * 5000)]
