@@ -57,7 +57,7 @@ LONGEST_CACHED = 64  # letters
 CHUNK_BYTES = 1 << 19  # texts encoded at once
 COUNTED_IDS = 1 << 20  # subwords whose successions are counted at once
 ID_BITS = 20  # room for a subword id; three fit a long
-SUCCESSIONS = 1 << 21  # successions that a worker holds; it changes the work, never the scores
+SUCCESSIONS = 1 << 22  # successions that a worker holds; it changes the work, never the scores
 END = b""  # no word is empty, so the empty one marks a text's end
 
 
